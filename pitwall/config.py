@@ -19,6 +19,8 @@ LIBRARY_FOLDER = "pitwall"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; an error when it is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -37,6 +37,7 @@ def ordered_frames(
     value_cols: list[str],
     seq_col: str | None = None,
     blocks: int | None = None,
+    running: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add the columns built by ``columns(w)``, where ``w`` orders each key's rows.
 
@@ -44,6 +45,8 @@ def ordered_frames(
     ``lag(c, 1)``) and must ignore NULLs: a block that starts a key's history is preceded by
     one all-NULL marker row. ``value_cols`` are the columns the frames read. ``order`` must be a
     total order within a key. ``seq_col``, when given, numbers each key's rows 1, 2, ...
+    ``running`` maps output names to numeric columns whose sum over the key's rows up to and
+    including the current row is returned. An empty ``key`` orders the whole input.
     """
     spark = df.sparkSession
     n = blocks or shuffle_partitions(spark)
@@ -56,22 +59,33 @@ def ordered_frames(
               .withColumn(BLOCK, F.spark_partition_id())
               .checkpoint(eager=True))
 
-    # Per (key, block): its last `lookback` rows and its row count. Small: <= blocks per key.
+    # Per (key, block): its last `lookback` rows, row count and sums. Small: <= blocks per key.
+    # Computed without joins, so NULL key values group like any other value.
+    running = running or {}
     tail_w = Window.partitionBy(*key, BLOCK).orderBy(*[F.col(c).desc() for c in order])
-    tails = (ranged.select(*key, BLOCK, *carried)
-             .withColumn("_rn", F.row_number().over(tail_w))
-             .where(F.col("_rn") <= lookback)
-             .groupBy(*key, BLOCK)
-             .agg(F.collect_list(F.struct(*carried)).alias("_tail")))
-    counts = ranged.groupBy(*key, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    whole_block = Window.partitionBy(*key, BLOCK)
+    blocks_agg = (ranged.select(*key, BLOCK, *carried,
+                                *[c for c in dict.fromkeys(running.values()) if c not in carried])
+                  .withColumn("_rn", F.row_number().over(tail_w))
+                  .withColumn("_n", F.count(F.lit(1)).over(whole_block))
+                  .withColumns({f"_s_{name}": F.sum(src).over(whole_block)
+                                for name, src in running.items()})
+                  .where(F.col("_rn") <= lookback)
+                  .groupBy(*key, BLOCK)
+                  .agg(F.collect_list(F.struct(*carried)).alias("_tail"),
+                       F.first("_n").alias("_n"),
+                       *[F.first(f"_s_{name}").alias(f"_s_{name}") for name in running]))
 
     # The halo of a block: the last `lookback` rows of the key's earlier blocks. Each earlier
     # block holds at least one row, so the previous `lookback` blocks always suffice.
     key_w = Window.partitionBy(*key).orderBy(BLOCK)
-    blocks_df = (counts.join(tails, [*key, BLOCK])
+    blocks_df = (blocks_agg
                  .withColumn(OFFSET, F.coalesce(
                      F.sum("_n").over(key_w.rowsBetween(Window.unboundedPreceding, -1)),
                      F.lit(0)))
+                 .withColumns({f"_o_{name}": F.coalesce(
+                     F.sum(f"_s_{name}").over(key_w.rowsBetween(Window.unboundedPreceding, -1)),
+                     F.lit(0)) for name in running})
                  .withColumn("_prev", F.flatten(F.collect_list("_tail").over(
                      key_w.rowsBetween(-lookback, -1))))
                  .withColumn("_prev", F.array_sort(F.transform(
@@ -81,20 +95,25 @@ def ordered_frames(
                      F.slice("_prev", F.greatest(F.size("_prev") - lookback + 1, F.lit(1)),
                              lookback), lambda x: x["r"])))
 
-    halo = (blocks_df.select(*key, BLOCK, OFFSET, F.explode_outer("_prev").alias("_h"))
-            .select(*key, BLOCK, OFFSET, *[F.col(f"_h.{c}").alias(c) for c in carried])
+    offsets = [OFFSET, *[f"_o_{name}" for name in running]]
+    halo = (blocks_df.select(*key, BLOCK, *offsets, F.explode_outer("_prev").alias("_h"))
+            .select(*key, BLOCK, *offsets, *[F.col(f"_h.{c}").alias(c) for c in carried])
             .withColumn(HALO, F.lit(True)))
-    rows = ranged.withColumn(HALO, F.lit(False)).withColumn(OFFSET, F.lit(None).cast("long"))
+    rows = ranged.withColumn(HALO, F.lit(False)).withColumns(
+        {c: F.lit(None).cast("long" if c == OFFSET else "double") for c in offsets})
     merged = rows.unionByName(halo, allowMissingColumns=True)
 
     w = Window.partitionBy(*key, BLOCK).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     out = merged.withColumns(columns(w))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*key, BLOCK)
     if seq_col:
-        running = F.sum(F.when(~F.col(HALO), 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, 0))
-        block_offset = F.max(OFFSET).over(Window.partitionBy(*key, BLOCK))
-        out = out.withColumn(seq_col, (block_offset + running).cast("int"))
-    return out.where(~F.col(HALO)).drop(HALO, OFFSET, BLOCK)
+        count = F.sum(F.when(~F.col(HALO), 1).otherwise(0)).over(upto)
+        out = out.withColumn(seq_col, (F.max(OFFSET).over(whole) + count).cast("int"))
+    for name, src in running.items():
+        own = F.sum(F.when(~F.col(HALO), F.col(src)).otherwise(F.lit(0))).over(upto)
+        out = out.withColumn(name, F.max(f"_o_{name}").over(whole) + own)
+    return out.where(~F.col(HALO)).drop(HALO, BLOCK, *offsets)
 
 
 # -- driver and team form ---------------------------------------------------------------------

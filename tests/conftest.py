@@ -33,9 +33,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    # Jobs write shared tables below spark.checkpoint.dir; tests take a fresh local folder.
+    if not SparkSession.getActiveSession():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitwall-ckpt-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitwall-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
