@@ -48,9 +48,19 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "runs", name, new_token())
 
 
+_last_stamp = 0
+
+
 def new_token() -> str:
-    """A sortable unique token: milliseconds since the epoch, then random hex."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    """A unique token that sorts after every token made before it.
+
+    Microseconds since the epoch, forced strictly increasing within the process, then random
+    hex so that tokens of concurrent processes never collide.
+    """
+    global _last_stamp
+    stamp = max(time.time_ns() // 1000, _last_stamp + 1)
+    _last_stamp = stamp
+    return f"{stamp:017d}-{uuid.uuid4().hex[:12]}"
 
 
 def stable_key(*parts: object) -> str:

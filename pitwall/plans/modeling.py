@@ -40,6 +40,11 @@ def default_bundle_root(spark: SparkSession, root: str, test_year_start: int | N
 
 # -- training ------------------------------------------------------------------------------
 
+def _columns_for_scoring(*extra: str) -> list[str]:
+    """Row key, the nine model inputs and ``extra``, each once."""
+    return list(dict.fromkeys([*ROW_KEY, *schemas.MODEL_INPUTS, *extra]))
+
+
 def evaluate(scored_test: DataFrame, n_train: DataFrame) -> DataFrame:
     """One row: n_train, n_test, accuracy at 0.5 and exact pooled ROC-AUC."""
     acc = metrics.accuracy(scored_test)
@@ -57,8 +62,7 @@ def fit_and_evaluate(features: DataFrame, test_year_start: int | None = None,
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     fitted = model.fit_gbt(train, encoding, params)
-    scored = model.score(fitted, test.select(*ROW_KEY, "Date", *schemas.MODEL_INPUTS[1:],
-                                             F.col("grid_pos"), "winner"))
+    scored = model.score(fitted, test.select(*_columns_for_scoring("Date", "winner")))
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
     return fitted, evaluate(scored, n_train), scored
 
@@ -234,10 +238,11 @@ def ranked_scenarios(spark: SparkSession, root: str, requests: DataFrame, whatif
 
 def attach_requests(ranked: DataFrame, requests: DataFrame) -> DataFrame:
     """Attach ranked (race, scenario) rows to every request of that race and scenario."""
-    req = requests.select("request_id", *RACE, F.col("scenario_id").alias("_sid"))
-    cond = [ranked[c] == req[c] for c in RACE] + [ranked["scenario_id"].eqNullSafe(req["_sid"])]
-    joined = ranked.join(req, cond, "inner")
-    return joined.drop(*[req[c] for c in RACE]).drop("_sid")
+    req = requests.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in RACE],
+                          F.col("scenario_id").alias("_r_sid"))
+    cond = ([F.col(c) == F.col(f"_r_{c}") for c in RACE]
+            + [F.col("scenario_id").eqNullSafe(F.col("_r_sid"))])
+    return ranked.join(req, cond, "inner").drop(*[f"_r_{c}" for c in RACE], "_r_sid")
 
 
 def predict_race(spark: SparkSession, root: str) -> DataFrame:
@@ -294,8 +299,7 @@ def metrics_by_season(spark: SparkSession, root: str, test_year_start: int | Non
     loaded = ensure_bundle(spark, root, test_year_start=test_year_start)
     split = splits.chronological_split(loaded.features, test_year_start)
     test = split.where(F.col("split") == "test")
-    scored = model.score(loaded.model, test.select(*ROW_KEY, *schemas.MODEL_INPUTS[1:],
-                                                   "grid_pos", "winner"))
+    scored = model.score(loaded.model, test.select(*_columns_for_scoring("winner")))
     acc = scored.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n_test"), F.sum("winner").cast("long").alias("n_winners"),
         F.avg((metrics.predicted_class("win_prob") == F.col("winner")).cast("double"))
