@@ -193,3 +193,50 @@ def _means_before(features: DataFrame, dates: DataFrame) -> DataFrame:
         F.try_divide("s_g", "n_g").alias("mean_grid"),
         F.try_divide("s_p", "n_p").alias("mean_points")))
 
+
+
+# -- reference SQL (DuckDB dialect) fragments, used by the tests ---------------------------
+
+def _nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+SERVING_SQL = f"""
+targets AS (
+    SELECT DISTINCT r.series_id, r.Year, r.Round
+    FROM score_requests r JOIN events e USING (series_id, Year, Round)
+    WHERE r.Year >= 2014 AND r.Round >= 1
+),
+serving_rows AS (
+    SELECT c.series_id, c.Year, c.Round, e.EventName, e.Date, c.DriverNumber,
+           c.BroadcastName AS drv_name, c.Abbreviation AS drv_abbr, c.DriverId AS driver_id,
+           c.TeamName AS team, c.TeamColor, c.TeamId, c.FirstName, c.LastName, c.FullName,
+           c.HeadshotUrl, c.CountryCode, {_nan('c.Position')} AS Position, c.ClassifiedPosition,
+           {_nan('c.GridPosition')} AS grid_pos, c.Q1, c.Q2, c.Q3, c.Time, c.Status,
+           {_nan('c.Points')} AS points, {_nan('c.Laps')} AS Laps,
+           CASE WHEN lower(e.EventName) LIKE '%sprint%' THEN 1 ELSE 0 END AS is_sprint
+    FROM current_rows c JOIN targets t USING (series_id, Year, Round)
+    JOIN events e USING (series_id, Year, Round)
+),
+serving_joined AS (
+    SELECT s.*, d.roll_avg_finish_3 AS d_f, d.roll_avg_grid_3 AS d_g, d.roll_wins_5 AS d_w,
+           d.prev_points AS d_p, ts.team_form_3 AS t_f,
+           (d.driver_id IS NULL) AS is_rookie, (ts.team IS NULL) AS is_new_team
+    FROM serving_rows s LEFT JOIN driver_state d ON d.driver_id = s.driver_id
+    LEFT JOIN team_state ts ON ts.team = s.team
+),
+serving AS (
+    SELECT series_id, Year, Round, EventName, Date, DriverNumber, drv_name, drv_abbr,
+           driver_id, team, TeamColor, TeamId, FirstName, LastName, FullName, HeadshotUrl,
+           CountryCode, Position, ClassifiedPosition, grid_pos, Q1, Q2, Q3, Time, Status,
+           points, Laps,
+           coalesce(d_f, m.mean_finish) AS roll_avg_finish_3,
+           coalesce(d_g, m.mean_grid) AS roll_avg_grid_3,
+           coalesce(d_w, 0.0) AS roll_wins_5, coalesce(d_p, 0.0) AS prev_points,
+           coalesce(t_f, m.mean_points) AS team_form_3, is_sprint,
+           CAST((d_f IS NULL) AS INTEGER) + CAST((d_g IS NULL) AS INTEGER)
+             + CAST((d_w IS NULL) AS INTEGER) + CAST((d_p IS NULL) AS INTEGER)
+             + CAST((t_f IS NULL) AS INTEGER) AS n_imputed,
+           is_rookie, is_new_team
+    FROM serving_joined CROSS JOIN means m
+)"""

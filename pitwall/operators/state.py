@@ -92,3 +92,44 @@ def running_history_means(features: DataFrame) -> DataFrame:
         (F.col("s_finish") / F.col("n_finish")).alias("mean_finish"),
         (F.col("s_grid") / F.col("n_grid")).alias("mean_grid"),
         (F.col("s_points") / F.col("n_points")).alias("mean_points"))
+
+
+# -- reference SQL (DuckDB dialect) fragments over the ``features`` CTE, used by the tests --
+
+STATE_SQL = """
+driver_state AS (
+    SELECT driver_id, Date AS last_date, series_id AS last_series_id, Year AS last_year,
+           Round AS last_round, roll_avg_finish_3, roll_avg_grid_3, roll_wins_5, prev_points
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY driver_id ORDER BY Date DESC, series_id DESC, Round DESC) AS rn
+          FROM features) WHERE rn = 1
+),
+team_state AS (
+    SELECT team, Date AS last_date, team_form_3
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY team ORDER BY Date DESC, series_id DESC, Round DESC,
+              driver_id DESC) AS rn
+          FROM features WHERE team IS NOT NULL) WHERE rn = 1
+),
+means AS (
+    SELECT avg(finish_pos) AS mean_finish, avg(grid_pos) AS mean_grid,
+           avg(points) AS mean_points
+    FROM features
+)"""
+
+FRESH_STATE_SQL = """
+fresh_state AS (
+    SELECT driver_id, Date AS last_date, f3 AS roll_avg_finish_3, g3 AS roll_avg_grid_3,
+           w5 AS roll_wins_5, points AS prev_points
+    FROM (SELECT *,
+            avg(finish_pos) OVER (PARTITION BY driver_id ORDER BY Date, series_id, Round
+                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS f3,
+            avg(grid_pos) OVER (PARTITION BY driver_id ORDER BY Date, series_id, Round
+                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS g3,
+            CAST(sum(CASE WHEN finish_pos = 1 THEN 1 ELSE 0 END) OVER (
+                PARTITION BY driver_id ORDER BY Date, series_id, Round
+                ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS DOUBLE) AS w5,
+            row_number() OVER (PARTITION BY driver_id
+                ORDER BY Date DESC, series_id DESC, Round DESC) AS rn
+          FROM clean_results) WHERE rn = 1
+)"""

@@ -285,3 +285,187 @@ def as_of_features(spark: SparkSession, root: str) -> DataFrame:
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality.validate_requests(t.requests(), t.raw_schedule(), t.scenarios(), t.results())
+
+
+# -- reference SQL (DuckDB dialect) of the jobs above, over views named like the tables -------
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + " "
+
+
+_BASE = (res.CURRENT_ROWS_SQL, res.CLEAN_RESULTS_SQL)
+_FEATS = (*_BASE, feats.FORM_SQL)
+_STATE = (*_FEATS, state.STATE_SQL)
+_SERVING = (*_STATE, serving.SERVING_SQL)
+
+
+def _nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+_RAW_RESULT_COLUMNS = ", ".join(
+    _nan(f.name) + f" AS {f.name}" if f.name in schemas.NAN_COLUMNS
+    else (f"CAST({f.name} AS TIMESTAMP) AS {f.name}" if f.name == "ingested_at" else f.name)
+    for f in schemas.RACE_RESULTS.fields)
+
+# Every landed result row, NaN as NULL.
+SCAN_RESULTS_SQL = f"SELECT {_RAW_RESULT_COLUMNS} FROM race_results"
+# Scheduled events without testing.
+SCAN_SCHEDULE_SQL = "SELECT * FROM event_schedule WHERE EventFormat <> 'testing'"
+# Current rows of every requested race.
+SCAN_ENTRIES_SQL = (
+    f"WITH {res.CURRENT_ROWS_SQL} SELECT {_RAW_RESULT_COLUMNS} FROM current_rows "
+    "WHERE (series_id, Year, Round) IN (SELECT series_id, Year, Round FROM score_requests)")
+# Landed rows of scheduled races with event name and date.
+ATTACH_EVENT_SQL = (
+    f"WITH {res.CURRENT_ROWS_SQL} SELECT r.series_id, r.Year, r.Round, r.DriverId, "
+    "CAST(r.ingested_at AS TIMESTAMP) AS ingested_at, e.EventName, e.Date "
+    "FROM race_results r JOIN events e USING (series_id, Year, Round)")
+NORMALIZE_COLUMNS_SQL = (
+    f"WITH {res.CURRENT_ROWS_SQL} SELECT series_id, Year, Round, DriverId AS driver_id, "
+    "Abbreviation AS drv_abbr, BroadcastName AS drv_name, TeamName AS team, "
+    f"{_nan('Position')} AS finish_pos, {_nan('GridPosition')} AS grid_pos, "
+    f"{_nan('Points')} AS points FROM current_scheduled")
+DROP_UNCLASSIFIED_SQL = (
+    f"WITH {res.CURRENT_ROWS_SQL} SELECT series_id, Year, Round, DriverId, Position, Status, "
+    "ClassifiedPosition FROM current_scheduled "
+    "WHERE Position IS NOT NULL AND NOT isnan(Position)")
+CAST_POSITIONS_SQL = (_with(*_BASE)
+                      + "SELECT series_id, Year, Round, driver_id, finish_pos, grid_pos "
+                        "FROM clean_results")
+LABEL_WINNER_SQL = (_with(*_BASE) + "SELECT series_id, Year, Round, driver_id, "
+                    "CASE WHEN finish_pos = 1 THEN 1 ELSE 0 END AS winner FROM clean_results")
+EVENT_DATE_SQL = ("SELECT series_id, Year, RoundNumber AS Round, EventDate AS Date "
+                  "FROM event_schedule WHERE EventFormat <> 'testing'")
+SPRINT_FLAG_SQL = ("SELECT series_id, Year, RoundNumber, EventName, "
+                   "CASE WHEN lower(EventName) LIKE '%sprint%' THEN 1 ELSE 0 END AS is_sprint "
+                   "FROM event_schedule WHERE EventFormat <> 'testing'")
+DROP_WARMUP_SQL = _with(*_FEATS) + "SELECT series_id, Year, Round, driver_id FROM features"
+SELECT_FEATURES_SQL = (_with(*_FEATS) + "SELECT series_id, Year, Round, "
+                       "CAST(grid_pos AS DOUBLE) AS grid_pos, roll_avg_finish_3, roll_avg_grid_3, "
+                       "roll_wins_5, prev_points, team_form_3, driver_id, team, EventName, winner "
+                       "FROM features")
+STORED_FEATURES_SQL = (_with(*_FEATS) + "SELECT "
+                       + ", ".join(schemas.STORED_FEATURES_COLUMNS) + " FROM features")
+
+
+def _form_column(c: str) -> str:
+    return (_with(*_FEATS) + f"SELECT series_id, Year, Round, driver_id, {c} FROM driver_form")
+
+
+ROLL_AVG_FINISH_3_SQL = _form_column("roll_avg_finish_3")
+ROLL_AVG_GRID_3_SQL = _form_column("roll_avg_grid_3")
+ROLL_WINS_5_SQL = _form_column("roll_wins_5")
+PREV_POINTS_SQL = _form_column("prev_points")
+TEAM_FORM_3_SQL = (_with(*_FEATS) + "SELECT t.series_id, t.Year, t.Round, t.driver_id, c.team, "
+                   "t.team_form_3 FROM team_form t JOIN clean_results c "
+                   "USING (series_id, Year, Round, driver_id)")
+CHRONOLOGICAL_ORDER_SQL = (
+    _with(*_BASE) + "SELECT series_id, Year, Round, driver_id, team, "
+    "CAST(row_number() OVER (PARTITION BY driver_id ORDER BY Date, series_id, Round) "
+    "AS INTEGER) AS driver_seq, CASE WHEN team IS NULL THEN NULL ELSE CAST(row_number() OVER ("
+    "PARTITION BY team ORDER BY Date, series_id, Round, driver_id) AS INTEGER) END AS team_seq "
+    "FROM clean_results")
+TEAM_RACE_FORM_SQL = (
+    _with(*_BASE, """
+team_race AS (
+    SELECT team, series_id, Year, Round, min(Date) AS Date, avg(points) AS race_points
+    FROM clean_results WHERE team IS NOT NULL GROUP BY ALL
+),
+team_race_form AS (
+    SELECT *, avg(race_points) OVER (PARTITION BY team ORDER BY Date, series_id, Round
+        ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS team_form_race_3
+    FROM team_race
+)""") + "SELECT c.series_id, c.Year, c.Round, c.driver_id, c.team, f.team_form_race_3 "
+    "FROM clean_results c JOIN team_race_form f USING (team, series_id, Year, Round)")
+LATEST_DRIVER_STATE_SQL = _with(*_STATE) + "SELECT * FROM driver_state"
+LATEST_TEAM_STATE_SQL = _with(*_STATE) + "SELECT * FROM team_state"
+HISTORY_MEANS_SQL = _with(*_STATE) + "SELECT * FROM means"
+FRESH_DRIVER_STATE_SQL = _with(*_BASE, state.FRESH_STATE_SQL) + "SELECT * FROM fresh_state"
+DATE_QUANTILE_SQL = (_with(*_FEATS) + "SELECT quantile_cont(CAST(Date - DATE '1970-01-01' "
+                     "AS DOUBLE), 0.8) AS cutoff_days FROM features")
+SPLIT_BY_SEASON_SQL = (_with(*_FEATS) + "SELECT series_id, Year, Round, driver_id, "
+                       "CASE WHEN Year < 2024 THEN 'train' ELSE 'test' END AS split FROM features")
+SPLIT_BY_DATE_SQL = (_with(*_FEATS, """
+cutoff AS (SELECT quantile_cont(CAST(Date - DATE '1970-01-01' AS DOUBLE), 0.8) AS cutoff_days
+           FROM features)""") + "SELECT series_id, Year, Round, driver_id, "
+    "CASE WHEN CAST(Date - DATE '1970-01-01' AS DOUBLE) < cutoff_days THEN 'train' "
+    "ELSE 'test' END AS split, cutoff_days FROM features CROSS JOIN cutoff")
+LOOKUP_EVENT_SQL = (
+    f"WITH {res.CURRENT_ROWS_SQL} SELECT r.series_id, r.Year, r.Round, "
+    "(e.Date IS NOT NULL) AS found, e.EventName, e.Date "
+    "FROM (SELECT DISTINCT series_id, Year, Round FROM score_requests) r "
+    "LEFT JOIN events e USING (series_id, Year, Round)")
+_ENTRANT_STATE = (
+    f"WITH {res.CURRENT_ROWS_SQL}, {res.CLEAN_RESULTS_SQL}, {feats.FORM_SQL}, "
+    f"{state.STATE_SQL}, entrants AS (SELECT * FROM current_rows WHERE (series_id, Year, Round) "
+    "IN (SELECT series_id, Year, Round FROM score_requests)) ")
+JOIN_DRIVER_STATE_SQL = (
+    _ENTRANT_STATE + "SELECT e.series_id, e.Year, e.Round, e.DriverId AS driver_id, "
+    "d.roll_avg_finish_3, d.roll_avg_grid_3, d.roll_wins_5, d.prev_points "
+    "FROM entrants e LEFT JOIN driver_state d ON d.driver_id = e.DriverId")
+JOIN_TEAM_STATE_SQL = (
+    _ENTRANT_STATE + "SELECT e.series_id, e.Year, e.Round, e.DriverId AS driver_id, "
+    "e.TeamName AS team, t.team_form_3 FROM entrants e LEFT JOIN team_state t "
+    "ON t.team = e.TeamName")
+IMPUTE_COLD_START_SQL = (
+    _with(*_SERVING) + "SELECT series_id, Year, Round, driver_id, roll_avg_finish_3, "
+    "roll_avg_grid_3, roll_wins_5, prev_points, team_form_3, n_imputed FROM serving")
+SERVING_FEATURES_SQL = (_with(*_SERVING) + "SELECT "
+                        + ", ".join(schemas.SERVING_COLUMNS) + " FROM serving")
+COLD_START_REPORT_SQL = (
+    _with(*_SERVING) + "SELECT series_id, Year, Round, count(*) AS n_entrants, "
+    "count(*) FILTER (WHERE is_rookie) AS n_rookies, "
+    "count(*) FILTER (WHERE is_new_team) AS n_new_team FROM serving GROUP BY ALL")
+VALIDATE_REQUESTS_SQL = (
+    f"WITH {res.CURRENT_ROWS_SQL} SELECT request_id, reason FROM (SELECT r.request_id, CASE "
+    "WHEN r.Year < 2014 THEN 'bad_year' WHEN r.Round < 1 THEN 'bad_round' "
+    "WHEN NOT EXISTS (SELECT 1 FROM events e WHERE e.series_id = r.series_id "
+    "  AND e.Year = r.Year AND e.Round = r.Round) THEN 'unknown_round' "
+    "WHEN r.scenario_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM scenarios s "
+    "  WHERE s.scenario_id = r.scenario_id) THEN 'unknown_scenario' "
+    "WHEN NOT EXISTS (SELECT 1 FROM race_results x WHERE x.series_id = r.series_id "
+    "  AND x.Year = r.Year AND x.Round = r.Round) THEN 'no_entries' "
+    "WHEN EXISTS (SELECT 1 FROM current_rows c WHERE c.series_id = r.series_id "
+    "  AND c.Year = r.Year AND c.Round = r.Round "
+    "  AND (c.GridPosition IS NULL OR isnan(c.GridPosition))) THEN 'missing_grid' END AS reason "
+    "FROM score_requests r) WHERE reason IS NOT NULL")
+QUARANTINE_RESULTS_SQL = f"""
+WITH versions AS (
+    SELECT series_id, Year, Round, DriverId, ingested_at, count(*) AS copies,
+           any_value({_nan('Position')}) AS Position,
+           any_value({_nan('GridPosition')}) AS GridPosition,
+           any_value(TeamName) AS TeamName, any_value({_nan('Points')}) AS Points
+    FROM race_results GROUP BY ALL
+),
+flagged AS (
+    SELECT v.*, max(ingested_at) OVER (PARTITION BY series_id, Year, Round, DriverId) AS newest,
+           EXISTS (SELECT 1 FROM event_schedule e WHERE e.series_id = v.series_id
+                   AND e.Year = v.Year AND e.RoundNumber = v.Round
+                   AND e.EventFormat <> 'testing') AS scheduled
+    FROM versions v
+),
+problems AS (
+    SELECT *, 'repeated' AS reason, copies - 1 AS n_rows FROM flagged WHERE copies > 1
+    UNION ALL SELECT *, 'superseded', 1 FROM flagged WHERE ingested_at < newest
+    UNION ALL SELECT *, 'unscheduled', 1 FROM flagged WHERE NOT scheduled
+    UNION ALL SELECT *, 'no_position', 1 FROM flagged WHERE Position IS NULL
+    UNION ALL SELECT *, 'no_grid', 1 FROM flagged
+        WHERE Position IS NOT NULL AND GridPosition IS NULL
+    UNION ALL SELECT *, 'null_team', 1 FROM flagged WHERE TeamName IS NULL
+    UNION ALL SELECT *, 'null_points', 1 FROM flagged WHERE Points IS NULL
+)
+SELECT series_id, Year, Round, DriverId, CAST(ingested_at AS TIMESTAMP) AS ingested_at, reason,
+       CAST(n_rows AS BIGINT) AS n_rows
+FROM problems"""
+RESULT_AMENDMENTS_SQL = f"""
+SELECT series_id, Year, Round, DriverId, CAST(count(DISTINCT ingested_at) AS BIGINT) AS n_versions,
+       CAST(min(ingested_at) AS TIMESTAMP) AS first_ingested_at,
+       CAST(max(ingested_at) AS TIMESTAMP) AS last_ingested_at,
+       arg_min_null({_nan('Points')}, ingested_at) AS Points_first,
+       arg_max_null({_nan('Points')}, ingested_at) AS Points_last,
+       arg_min_null(Status, ingested_at) AS Status_first, arg_max_null(Status, ingested_at) AS Status_last,
+       arg_min_null({_nan('Position')}, ingested_at) AS Position_first,
+       arg_max_null({_nan('Position')}, ingested_at) AS Position_last
+FROM race_results GROUP BY series_id, Year, Round, DriverId
+HAVING count(DISTINCT ingested_at) > 1"""
