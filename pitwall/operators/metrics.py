@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import predicted_class
 from pitwall.operators.windows import ordered_frames
 
-NAN = F.lit(float("nan"))
 
 
 def threshold(scored: DataFrame, prob: str = "win_prob") -> DataFrame:
@@ -47,7 +46,7 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None, prob: str = "win_pro
 
 def _finish(summed: DataFrame, by: list[str]) -> DataFrame:
     pairs = F.col("n_pos") * F.col("n_neg")
-    auc = F.when(pairs > 0, F.col("_pairs") / pairs.cast("double")).otherwise(NAN)
+    auc = F.when(pairs > 0, F.col("_pairs") / pairs.cast("double")).otherwise(F.lit(float("nan")))
     return summed.select(*by, F.col("n_pos").cast("long").alias("n_pos"),
                          F.col("n_neg").cast("long").alias("n_neg"), auc.alias("roc_auc"))
 

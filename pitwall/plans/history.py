@@ -469,3 +469,54 @@ SELECT series_id, Year, Round, DriverId, CAST(count(DISTINCT ingested_at) AS BIG
        arg_max_null({_nan('Position')}, ingested_at) AS Position_last
 FROM race_results GROUP BY series_id, Year, Round, DriverId
 HAVING count(DISTINCT ingested_at) > 1"""
+
+AS_OF_FEATURES_SQL = _with(*_FEATS, f"""
+race_list AS (SELECT DISTINCT series_id, Year, Round FROM clean_results),
+entrants AS (
+    SELECT c.series_id, c.Year, c.Round, c.Date, c.EventName, c.DriverId AS driver_id,
+           c.TeamName AS team, {_nan('c.GridPosition')} AS grid_pos
+    FROM current_scheduled c JOIN race_list USING (series_id, Year, Round)
+),
+drv AS (
+    SELECT * FROM (
+        SELECT e.series_id, e.Year, e.Round, e.driver_id, f.roll_avg_finish_3,
+               f.roll_avg_grid_3, f.roll_wins_5, f.prev_points,
+               row_number() OVER (PARTITION BY e.series_id, e.Year, e.Round, e.driver_id
+                   ORDER BY f.Date DESC, f.series_id DESC, f.Round DESC) AS rn
+        FROM entrants e JOIN features f ON f.driver_id = e.driver_id AND f.Date < e.Date)
+    WHERE rn = 1
+),
+tm AS (
+    SELECT * FROM (
+        SELECT e.series_id, e.Year, e.Round, e.driver_id, f.team_form_3,
+               row_number() OVER (PARTITION BY e.series_id, e.Year, e.Round, e.driver_id
+                   ORDER BY f.Date DESC, f.series_id DESC, f.Round DESC, f.driver_id DESC) AS rn
+        FROM entrants e JOIN features f ON f.team = e.team AND f.Date < e.Date)
+    WHERE rn = 1
+),
+day_means AS (
+    SELECT d.Date, (SELECT avg(finish_pos) FROM features f WHERE f.Date < d.Date) AS m_f,
+           (SELECT avg(grid_pos) FROM features f WHERE f.Date < d.Date) AS m_g,
+           (SELECT avg(points) FROM features f WHERE f.Date < d.Date) AS m_p
+    FROM (SELECT DISTINCT Date FROM entrants) d
+)""") + """SELECT e.series_id, e.Year, e.Round, e.driver_id, e.team, e.grid_pos,
+    coalesce(drv.roll_avg_finish_3, m.m_f) AS roll_avg_finish_3,
+    coalesce(drv.roll_avg_grid_3, m.m_g) AS roll_avg_grid_3,
+    coalesce(drv.roll_wins_5, 0.0) AS roll_wins_5, coalesce(drv.prev_points, 0.0) AS prev_points,
+    coalesce(tm.team_form_3, m.m_p) AS team_form_3,
+    CASE WHEN lower(e.EventName) LIKE '%sprint%' THEN 1 ELSE 0 END AS is_sprint
+FROM entrants e
+LEFT JOIN drv USING (series_id, Year, Round, driver_id)
+LEFT JOIN tm USING (series_id, Year, Round, driver_id)
+LEFT JOIN day_means m ON m.Date = e.Date"""
+
+# Clean results and feature projections that the streaming jobs maintain.
+STREAMED_RESULTS_SQL = (_with(*_BASE) + "SELECT series_id, Year, Round, driver_id, drv_abbr, "
+                        "team, finish_pos, grid_pos, points, Status, EventName, Date, "
+                        "ingested_at FROM clean_results")
+STREAMED_FEATURES_SQL = (_with(*_FEATS) + "SELECT series_id, Year, Round, driver_id, team, "
+                         "roll_avg_finish_3, roll_avg_grid_3, roll_wins_5, prev_points, "
+                         "team_form_3, is_sprint, winner FROM features")
+STREAMED_DRIVER_STATE_SQL = (_with(*_STATE) + "SELECT driver_id, last_date, roll_avg_finish_3, "
+                             "roll_avg_grid_3, roll_wins_5, prev_points FROM driver_state")
+STREAMED_TEAM_STATE_SQL = LATEST_TEAM_STATE_SQL

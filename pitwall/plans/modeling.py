@@ -358,3 +358,95 @@ def train_all_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Retrain from every season present in the landed results (forced training)."""
     span = Tables(spark, root).results().agg(F.min("Year"), F.max("Year")).first()
     return train_job(spark, root, train_start=span[0], train_end=span[1], force_train=True)
+
+
+# -- reference SQL (DuckDB dialect) of the scenario stages, used by the tests ----------------
+
+def _scenario_sql() -> dict[str, str]:
+    from pitwall.plans.history import VALIDATE_REQUESTS_SQL, _SERVING, _with
+
+    fields = {f.name: f.dataType for f in _serving_types()}
+    numeric = [c for c, t in fields.items() if t in ("double", "int", "bigint")]
+    parse = {
+        c: ("o.value" if fields[c] == "string"
+            else "CAST(try_cast(trim(o.value) AS DOUBLE) AS "
+                 + {"double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT"}[fields[c]] + ")"
+            if c in numeric else "try_cast(trim(o.value) AS DATE)")
+        for c in fields
+    }
+    cols = ", ".join(
+        f"max(CASE WHEN o.\"column\" = '{c}' THEN {parse[c]} END) AS ov_{c}" for c in fields)
+    hits = " + ".join(
+        f"count(CASE WHEN o.\"column\" = '{c}' AND {parse[c]} IS NOT NULL THEN 1 END)"
+        for c in fields)
+    ctes = _with(*_SERVING, f"""
+rejected AS ({VALIDATE_REQUESTS_SQL}),
+valid AS (
+    SELECT * FROM score_requests WHERE request_id NOT IN (SELECT request_id FROM rejected)
+),
+weighted AS (
+    SELECT v.request_id, v.scenario_id, s.drv_abbr AS orig_abbr, s.* EXCLUDE (is_rookie,
+               is_new_team, n_imputed, grid_pos, roll_avg_finish_3, roll_avg_grid_3,
+               roll_wins_5, prev_points, team_form_3),
+           s.grid_pos * coalesce(w.w_grid, 1.0) AS grid_pos,
+           s.roll_avg_finish_3 * coalesce(w.w_form, 1.0) AS roll_avg_finish_3,
+           s.roll_avg_grid_3 * coalesce(w.w_form, 1.0) AS roll_avg_grid_3,
+           s.roll_wins_5 * coalesce(w.w_form, 1.0) AS roll_wins_5,
+           s.prev_points * coalesce(w.w_form, 1.0) AS prev_points,
+           s.team_form_3 * coalesce(w.w_team, 1.0) AS team_form_3
+    FROM valid v JOIN serving s USING (series_id, Year, Round)
+    LEFT JOIN scenarios w ON w.scenario_id = v.scenario_id
+),
+ov AS (
+    SELECT o.scenario_id, o.drv_abbr, {cols}, {hits} AS n_overrides
+    FROM (SELECT DISTINCT * FROM scenario_overrides) o GROUP BY ALL
+),
+overridden AS (
+    SELECT w.request_id, w.scenario_id, w.orig_abbr,
+           {", ".join(f"CASE WHEN ov.ov_{c} IS NOT NULL THEN ov.ov_{c} ELSE w.{c} END AS {c}"
+                      for c in fields)},
+           coalesce(ov.n_overrides, 0) AS n_overrides
+    FROM weighted w LEFT JOIN ov ON ov.scenario_id = w.scenario_id
+        AND ov.drv_abbr = w.orig_abbr
+),
+edit AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY scenario_id, series_id, Year, Round, drv_abbr
+        ORDER BY edited_at DESC, edit_id DESC) AS rn FROM feature_edits) WHERE rn = 1
+),
+edited AS (
+    SELECT o.request_id, o.driver_id,
+           {", ".join(f"coalesce(e.{c}, o.{c}) AS {c}" for c in schemas.NUMERIC_INPUTS)},
+           e.edit_id IS NOT NULL AS edited
+    FROM overridden o LEFT JOIN edit e ON e.scenario_id = o.scenario_id
+        AND e.series_id = o.series_id AND e.Year = o.Year AND e.Round = o.Round
+        AND e.drv_abbr = o.orig_abbr
+)""")
+    return {
+        "scenario_weights": ctes + "SELECT request_id, driver_id, "
+        + ", ".join(schemas.NUMERIC_INPUTS) + " FROM weighted",
+        "apply_overrides": ctes + "SELECT request_id, driver_id, drv_abbr, drv_name, team, "
+        "Status, points, " + ", ".join(schemas.NUMERIC_INPUTS)
+        + ", CAST(n_overrides AS INTEGER) AS n_overrides FROM overridden",
+        "replace_features": ctes + "SELECT * FROM edited",
+    }
+
+
+def _serving_types() -> list:
+    from pyspark.sql import types as T
+
+    from pitwall.sources.sinks import _TYPES
+
+    types = {**_TYPES, "Position": T.DoubleType(), "grid_pos": T.DoubleType()}
+
+    class Field:
+        def __init__(self, name, dtype):
+            self.name, self.dataType = name, dtype.simpleString()
+
+    return [Field(c, types[c]) for c in schemas.SERVING_COLUMNS]
+
+
+SCENARIO_STAGE_SQL = _scenario_sql()
+SCENARIO_WEIGHTS_SQL = SCENARIO_STAGE_SQL["scenario_weights"]
+APPLY_OVERRIDES_SQL = SCENARIO_STAGE_SQL["apply_overrides"]
+REPLACE_FEATURES_SQL = SCENARIO_STAGE_SQL["replace_features"]

@@ -81,7 +81,9 @@ def export_csv(ranked: DataFrame, path: str, race_cols: list[str] | None = None)
            .sortWithinPartitions(*race_cols, "rank")
            .select("series_id", "file", *schemas.PREDICTION_COLUMNS))
     (out.write.mode("errorifexists").partitionBy("series_id", "file")
-     .option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path))
+     .option("header", True).option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -92,8 +94,11 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField(c, types[c], True) for c in schemas.PREDICTION_COLUMNS]
         + [T.StructField("series_id", T.LongType(), True),
            T.StructField("file", T.StringType(), True)])
+    # Empty text is written quoted ("") and NULL as an empty field; a NUL null marker keeps the
+    # two apart when reading back.
     return (spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
-            .option("basePath", path).csv(path))
+            .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("basePath", path).csv(path))
 
 
 def export_json(leaderboard: DataFrame, path: str) -> None:

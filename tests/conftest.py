@@ -1,57 +1,5 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
+"""Test fixtures: a local Spark session and the folders of test tables."""
 
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+from spark_fixtures import medium_dir, odd_dir, small_dir, spark
 
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_dir(name: str) -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no test tables at {path}")
-    return path
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = (
-        SparkSession.builder.master("local[8]")
-        .appName("pitwall-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "8g")
-    )
-    # Jobs write shared tables below spark.checkpoint.dir; tests take a fresh local folder.
-    if not SparkSession.getActiveSession():
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitwall-ckpt-"))
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def small_dir():
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir():
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return data_dir("odd")
+__all__ = ["medium_dir", "odd_dir", "small_dir", "spark"]
