@@ -13,6 +13,7 @@ from pitwall import schemas
 from pitwall.functions.columns import sprint_flag
 from pitwall.operators.results import latest_versions, scheduled_events
 from pitwall.operators.state import history_means, latest_driver_state, latest_team_state
+from pitwall.operators.windows import carry_last
 
 # Requests for seasons before this one, or for rounds below 1, are not served.
 FIRST_SERVED_YEAR = 2014
@@ -117,24 +118,19 @@ def _as_of(entrants: DataFrame, history: DataFrame, key: str, order: list[str],
            keep: list[str]) -> DataFrame:
     """For each entrant, ``keep`` from the key's latest history row dated before the race.
 
-    Entrant and history rows are merged per key in date order (entrants first on a date, so a
-    race never sees history from its own date) and the latest history values are carried
-    forward to each entrant.
+    Entrant and history rows are merged per key in date order, entrants first on a date so a
+    race never sees history from its own date, and the latest history values are carried
+    forward to each entrant by range blocks (see ``carry_last``), so a key as large as the
+    shared 'Privateer' team is still spread over many tasks.
     """
-    ent = entrants.select(key, "Date", *[c for c in order if c not in ("Date",)],
-                          F.lit(0).alias("_kind"),
-                          *[F.lit(None).cast("double").alias(c) for c in keep],
-                          F.lit(None).cast("int").alias("_hist"))
-    hist = history.select(key, "Date", *[c for c in order if c not in ("Date",)],
-                          F.lit(1).alias("_kind"), *keep, F.lit(1).alias("_hist"))
-    both = ent.unionByName(hist)
-    w = (Window.partitionBy(key)
-         .orderBy("Date", "_kind", *[c for c in order if c != "Date"])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    packed = F.struct(*[F.col(c) for c in keep])
-    carried = F.last(F.when(F.col("_hist") == 1, packed), ignorenulls=True).over(w)
-    out = both.withColumn("_state", carried).where(F.col("_kind") == 0)
-    return out.select(key, *[c for c in order], *[F.col(f"_state.{c}").alias(c) for c in keep])
+    rest = [c for c in order if c != "Date"]
+    ent = entrants.select(key, "Date", *rest, F.lit(0).alias("_kind"),
+                          *[F.lit(None).cast("double").alias(c) for c in keep])
+    hist = history.select(key, "Date", *rest, F.lit(1).alias("_kind"), *keep)
+    both = ent.unionByName(hist).withColumn("_hist", F.col("_kind") == 1)
+    carried = carry_last(both, [key], ["Date", "_kind", *rest], "_hist", keep, out="_state")
+    out = carried.where(F.col("_kind") == 0)
+    return out.select(key, *order, *[F.col(f"_state.{c}").alias(c) for c in keep])
 
 
 def as_of_features(results_current: DataFrame, features: DataFrame, keep_event: bool = False

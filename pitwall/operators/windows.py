@@ -173,3 +173,34 @@ def team_race_form(results: DataFrame) -> DataFrame:
     return (teams.select(*race, "driver_id", "team")
             .join(form.select("team", *race, "team_form_race_3"), ["team", *race], "left")
             .select(*race, "driver_id", "team", "team_form_race_3"))
+
+
+def carry_last(df: DataFrame, key: list[str], order: list[str], flag: str,
+               value_cols: list[str], out: str = "_carried", blocks: int | None = None
+               ) -> DataFrame:
+    """Add ``out``: the ``value_cols`` of the latest earlier row of the key whose ``flag`` is set.
+
+    "Earlier" follows ``order`` strictly. Rows are range-partitioned into blocks as in
+    ``ordered_frames``; each block's last flagged row is carried across the key's blocks by a
+    window over block summaries (at most one row per block), and inside a block by a window
+    over the block's rows. No task ever holds all rows of one key.
+    """
+    spark = df.sparkSession
+    n = blocks or shuffle_partitions(spark)
+    ensure_checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in [*key, *order]])
+              .withColumn(BLOCK, F.spark_partition_id())
+              .checkpoint(eager=True))
+    packed = F.when(F.col(flag), F.struct(*[F.col(c) for c in value_cols]))
+    ordering = F.when(F.col(flag), F.struct(*[F.col(c) for c in order]))
+    per_block = (ranged.groupBy(*key, BLOCK)
+                 .agg(F.max_by(packed, ordering).alias("_block_last")))
+    key_w = Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(*key, BLOCK, F.last("_block_last", ignorenulls=True).over(key_w)
+                               .alias("_from_before"))
+    inner_w = (Window.partitionBy(*key, BLOCK).orderBy(*[F.col(c) for c in order])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    inside = ranged.withColumn("_inside", F.last(packed, ignorenulls=True).over(inner_w))
+    return (inside.join(carried, [*key, BLOCK], "left")
+            .withColumn(out, F.coalesce("_inside", "_from_before"))
+            .drop("_inside", "_from_before", BLOCK))
