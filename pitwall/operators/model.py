@@ -4,12 +4,15 @@ The model takes six unscaled numeric inputs and three categories (driver, team,
 Categories are learned from training rows in text order; a value never seen in training
 still scores. Two encodings of the categories are available:
 
-- ``"categorical"`` (default): each category column is one indexed categorical input, and the
-  trees split on sets of categories. Training cost grows with rows x 9 inputs.
-- ``"one_hot"``: one 0/1 input per training category, a value unseen in training is all
-  zeros. Tree training in MLlib visits every input of every row, so its cost grows with rows x
-  number of categories; it is exact to the one-hot formulation but only practical when the
-  number of drivers, teams and events is small.
+- ``"one_hot"`` (default): one 0/1 input per training category; a value unseen in training
+  is all zeros. Trees split one category against the rest, which generalises well.
+- ``"categorical"``: each category column is one indexed categorical input. Training cost
+  grows with rows x 9 inputs instead of rows x number of categories, but subset splits over
+  thousands of drivers overfit badly (hold-out ROC-AUC well below ordering by grid slot), so
+  it is offered for experiments only.
+
+MLlib's tree learner visits every input of every row, so one-hot training cost grows with rows
+x number of categories; see the project notes for measured times.
 
 Trees: 100 rounds of depth-3 boosting with learning rate 0.1 and seed 42, log loss.
 """
@@ -122,7 +125,7 @@ def assemble_features(train: DataFrame, rows: DataFrame, encoding: str = "one_ho
     return prefix, prefix.transform(model_inputs(rows))
 
 
-def fit_gbt(train: DataFrame, encoding: str = "categorical",
+def fit_gbt(train: DataFrame, encoding: str = "one_hot",
             params: TreeParams = TreeParams()) -> PipelineModel:
     """Fit encoders and boosted trees on the training rows (label ``winner``)."""
     train = model_inputs(train).select(*schemas.MODEL_INPUTS, LABEL)

@@ -31,7 +31,7 @@ ROW_KEY = [*RACE, "driver_id"]
 
 
 def default_bundle_root(spark: SparkSession, root: str, test_year_start: int | None = None,
-                        encoding: str = "categorical") -> str:
+                        encoding: str = "one_hot") -> str:
     """Where the bundle trained from ``root`` lives by default, below the shared folder."""
     key = stable_key(os.path.abspath(root) if "://" not in root else root, test_year_start,
                      encoding)
@@ -54,7 +54,7 @@ def evaluate(scored_test: DataFrame, n_train: DataFrame) -> DataFrame:
 
 
 def fit_and_evaluate(features: DataFrame, test_year_start: int | None = None,
-                     encoding: str = "categorical",
+                     encoding: str = "one_hot",
                      params: model.TreeParams = model.TreeParams()
                      ) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit on the chronological train split only; returns model, metrics and scored test rows."""
@@ -68,7 +68,7 @@ def fit_and_evaluate(features: DataFrame, test_year_start: int | None = None,
 
 
 def train_and_evaluate(spark: SparkSession, root: str, test_year_start: int | None = None,
-                       bundle_root: str | None = None, encoding: str = "categorical",
+                       bundle_root: str | None = None, encoding: str = "one_hot",
                        params: model.TreeParams = model.TreeParams()) -> DataFrame:
     """Build features, fit the win classifier, save the bundle and return hold-out metrics."""
     bundle_root = bundle_root or default_bundle_root(spark, root, test_year_start, encoding)
