@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -90,27 +90,43 @@ def category_slots(train: DataFrame, rows: DataFrame, key: list[str]) -> DataFra
                          F.coalesce("width", F.lit(0)).alias("width"), F.col("slot").cast("int"))
 
 
-def _prefix_stages(encoding: str) -> list:
+def fit_encoders(train: DataFrame, encoding: str = "one_hot",
+                 max_categories: int | None = None) -> PipelineModel:
+    """Fit the category encoders and the input assembler on the training rows.
+
+    ``max_categories`` (default: no bound) keeps, per category column, only the most frequent
+    training values (ties by text); the others encode like values unseen in training. It
+    bounds the one-hot width, and with it the cost of tree training, on very large data.
+    """
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"coalesce({c}, '{MISSING_CATEGORY}') AS {_filled(c)}" for c in schemas.CATEGORY_INPUTS)
         + " FROM __THIS__")
-    indexer = StringIndexer(
-        inputCols=[_filled(c) for c in schemas.CATEGORY_INPUTS],
-        outputCols=[_index(c) for c in schemas.CATEGORY_INPUTS],
-        stringOrderType="alphabetAsc", handleInvalid="keep")
-    stages = [fill, indexer]
+    filled = fill.transform(train)
+    indexers = []
+    for c in schemas.CATEGORY_INPUTS:
+        source = filled.select(_filled(c))
+        if max_categories is not None:
+            # The vocabulary size is the feature here: a top-k by training frequency.
+            kept = (source.groupBy(_filled(c)).count()
+                    .orderBy(F.desc("count"), F.asc(_filled(c))).limit(int(max_categories)))
+            source = source.join(kept.select(_filled(c)), _filled(c), "left_semi")
+        indexers.append(StringIndexer(
+            inputCol=_filled(c), outputCol=_index(c), stringOrderType="alphabetAsc",
+            handleInvalid="keep").fit(source))
+    stages = [fill, *indexers]
     if encoding == "one_hot":
+        indexed = PipelineModel(stages=stages).transform(train)
         stages.append(OneHotEncoder(
             inputCols=[_index(c) for c in schemas.CATEGORY_INPUTS],
             outputCols=[_onehot(c) for c in schemas.CATEGORY_INPUTS],
-            dropLast=True, handleInvalid="keep"))
+            dropLast=True, handleInvalid="keep").fit(indexed))
         inputs = [*schemas.NUMERIC_INPUTS, *[_onehot(c) for c in schemas.CATEGORY_INPUTS]]
     elif encoding == "categorical":
         inputs = [*schemas.NUMERIC_INPUTS, *[_index(c) for c in schemas.CATEGORY_INPUTS]]
     else:
         raise ValueError(f"unknown encoding {encoding!r}")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error"))
-    return stages
+    return PipelineModel(stages=stages)
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:
@@ -118,21 +134,22 @@ def model_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: F.col(c).cast("double") for c in schemas.NUMERIC_INPUTS})
 
 
-def assemble_features(train: DataFrame, rows: DataFrame, encoding: str = "one_hot"
-                      ) -> tuple[PipelineModel, DataFrame]:
+def assemble_features(train: DataFrame, rows: DataFrame, encoding: str = "one_hot",
+                      max_categories: int | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit the encoders on ``train`` and return them with ``rows`` assembled into ``features``."""
-    prefix = Pipeline(stages=_prefix_stages(encoding)).fit(model_inputs(train))
+    prefix = fit_encoders(model_inputs(train), encoding, max_categories)
     return prefix, prefix.transform(model_inputs(rows))
 
 
 def fit_gbt(train: DataFrame, encoding: str = "one_hot",
-            params: TreeParams = TreeParams()) -> PipelineModel:
+            params: TreeParams = TreeParams(), max_categories: int | None = None
+            ) -> PipelineModel:
     """Fit encoders and boosted trees on the training rows (label ``winner``)."""
     train = model_inputs(train).select(*schemas.MODEL_INPUTS, LABEL)
-    prefix = Pipeline(stages=_prefix_stages(encoding)).fit(train)
-    indexer = next(s for s in prefix.stages if hasattr(s, "labelsArray"))
+    prefix = fit_encoders(train, encoding, max_categories)
     # Categorical splits need one bin per category, plus one for unseen values.
-    widest = max(len(labels) for labels in indexer.labelsArray) + 1
+    widest = max(len(stage.labelsArray[0]) for stage in prefix.stages
+                 if hasattr(stage, "labelsArray")) + 1
     max_bins = max(params.min_bins, widest if encoding == "categorical" else 2)
     prepared = prefix.transform(train).select("features", F.col(LABEL).cast("double").alias(LABEL))
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)

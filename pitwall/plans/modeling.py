@@ -28,6 +28,8 @@ from pitwall.sources.tables import Tables
 
 RACE = schemas.RACE_KEY
 ROW_KEY = [*RACE, "driver_id"]
+# Largest scenario table that the sweep broadcasts to every task.
+MAX_BROADCAST_SCENARIOS = 100_000
 
 
 def default_bundle_root(spark: SparkSession, root: str, test_year_start: int | None = None,
@@ -227,9 +229,10 @@ def replace_features(spark: SparkSession, root: str) -> DataFrame:
     return out.select("request_id", "driver_id", *schemas.NUMERIC_INPUTS, "edited")
 
 
-def ranked_scenarios(spark: SparkSession, root: str, requests: DataFrame, whatif: bool
-                   ) -> DataFrame:
-    loaded = ensure_bundle(spark, root)
+def ranked_scenarios(spark: SparkSession, root: str, requests: DataFrame, whatif: bool,
+                     bundle_root: str | None = None) -> DataFrame:
+    """Score and rank each distinct (race, scenario) of ``requests`` with the saved bundle."""
+    loaded = ensure_bundle(spark, root, bundle_root)
     rows = _scenario_rows(spark, root, loaded.features, requests,
                           "edits" if whatif else "weights")
     scored = model.score(loaded.model, rows)
@@ -277,8 +280,12 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     unit = spark.createDataFrame([(None, 1.0, 1.0, 1.0)],
                                  "scenario_id string, w_grid double, w_form double, w_team double")
     all_weights = weights.unionByName(unit)
-    swept = rows.crossJoin(F.broadcast(all_weights.select(
-        F.col("scenario_id").alias("_sid"), *scenarios.WEIGHTS)))
+    weight_rows = all_weights.select(F.col("scenario_id").alias("_sid"), *scenarios.WEIGHTS)
+    # Every entrant meets every scenario. The scenario table is a small dimension: it is
+    # broadcast only after its size is checked, otherwise Spark plans the product itself.
+    if weight_rows.limit(MAX_BROADCAST_SCENARIOS + 1).count() <= MAX_BROADCAST_SCENARIOS:
+        weight_rows = F.broadcast(weight_rows)
+    swept = rows.crossJoin(weight_rows)
     scaled = swept.withColumns({c: F.col(c) * F.col(w)
                                 for c, w in scenarios.WEIGHTED_INPUTS.items()})
     scored = model.score(loaded.model, scaled.drop(*scenarios.WEIGHTS))

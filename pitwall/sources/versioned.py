@@ -1,8 +1,8 @@
 """Append-only partitioned Parquet tables with atomic commits.
 
 Writers never delete or overwrite files. Each write lands under a new version folder
-``{root}/pitwall_version={version}/{partition columns}/`` and becomes visible only when its commit record is
-written to ``{root}/_commits/``. A commit either replaces the whole table or replaces some
+``{root}/pitwall_version={version}/{partition columns}/`` and becomes visible only when its
+commit record is written to ``{root}/_commits/``. A commit either replaces the whole table or replaces some
 partitions (an upsert at partition grain). Readers pick, per partition, the newest committed
 version. A job that stops before its commit leaves nothing visible, so a rerun neither loses
 nor repeats rows; superseded versions stay on storage until a retention job removes them.

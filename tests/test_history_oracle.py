@@ -55,3 +55,14 @@ CASES = {
 def test_matches_reference_sql(spark, medium_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, medium_dir), run_sql(medium_dir, sql))
+
+
+ODD_CASES = ["scan_results", "scan_schedule", "scan_entries", "attach_event", "normalize_columns",
+             "drop_unclassified", "event_date", "sprint_flag", "lookup_event",
+             "validate_requests", "quarantine_results", "result_amendments"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_odd_tables_match_reference_sql(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, odd_dir), run_sql(odd_dir, sql))

@@ -77,3 +77,16 @@ def test_hold_out_quality_at_least_grid_order(spark, medium_dir):
     test = splits.split_by_date(feats).where(F.col("split") == "test")
     grid = metrics.roc_auc(test.withColumn("win_prob", 1.0 / (1.0 + F.col("grid_pos"))))
     assert auc >= grid.first()["roc_auc"] - 0.05
+
+
+def test_bounded_vocabulary_keeps_most_frequent_values(spark):
+    train = spark.createDataFrame(
+        [("a", "T", "E"), ("a", "T", "E"), ("b", "T", "E"), ("c", "U", "F")] * 3,
+        "driver_id string, team string, EventName string")
+    rows = train.withColumns({c: F.lit(1.0) for c in schemas.NUMERIC_INPUTS})
+    encoders = model.fit_encoders(model.model_inputs(rows), "one_hot", max_categories=1)
+    vectors = {r["driver_id"]: r["features"].toArray().tolist()
+               for r in encoders.transform(model.model_inputs(rows)).collect()}
+    width = len(schemas.NUMERIC_INPUTS) + 3
+    assert all(len(v) == width for v in vectors.values())
+    assert vectors["a"][6] == 1.0 and vectors["b"][6] == 0.0 and vectors["c"][6] == 0.0
