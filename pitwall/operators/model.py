@@ -116,10 +116,12 @@ def fit_encoders(train: DataFrame, encoding: str = "one_hot",
     stages = [fill, *indexers]
     if encoding == "one_hot":
         indexed = PipelineModel(stages=stages).transform(train)
+        # The indexer maps values unseen in training to its last index; dropping the last
+        # one-hot slot makes them all zeros, and every block has one slot per training value.
         stages.append(OneHotEncoder(
             inputCols=[_index(c) for c in schemas.CATEGORY_INPUTS],
             outputCols=[_onehot(c) for c in schemas.CATEGORY_INPUTS],
-            dropLast=True, handleInvalid="keep").fit(indexed))
+            dropLast=True, handleInvalid="error").fit(indexed))
         inputs = [*schemas.NUMERIC_INPUTS, *[_onehot(c) for c in schemas.CATEGORY_INPUTS]]
     elif encoding == "categorical":
         inputs = [*schemas.NUMERIC_INPUTS, *[_index(c) for c in schemas.CATEGORY_INPUTS]]

@@ -90,3 +90,18 @@ def test_bounded_vocabulary_keeps_most_frequent_values(spark):
     width = len(schemas.NUMERIC_INPUTS) + 3
     assert all(len(v) == width for v in vectors.values())
     assert vectors["a"][6] == 1.0 and vectors["b"][6] == 0.0 and vectors["c"][6] == 0.0
+
+
+def test_unseen_value_encodes_as_all_zeros(spark):
+    train = spark.createDataFrame([("a", "T", "E"), ("b", "T", "E"), ("c", "U", "F")],
+                                  "driver_id string, team string, EventName string")
+    probe = train.unionByName(spark.createDataFrame(
+        [("never-seen", "T", "E")], "driver_id string, team string, EventName string"))
+    numeric = {c: F.lit(1.0) for c in schemas.NUMERIC_INPUTS}
+    encoders = model.fit_encoders(model.model_inputs(train.withColumns(numeric)), "one_hot")
+    vectors = {r["driver_id"]: r["features"].toArray().tolist()
+               for r in encoders.transform(model.model_inputs(probe.withColumns(numeric)))
+               .collect()}
+    assert all(len(v) == 6 + 3 + 2 + 2 for v in vectors.values())
+    assert vectors["never-seen"][6:9] == [0.0, 0.0, 0.0]
+    assert vectors["b"][6:9] == [0.0, 1.0, 0.0]
