@@ -42,7 +42,7 @@ PROB = "win_prob"
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Boosting parameters of the reference model."""
+    """Boosting parameters: 100 rounds of depth-3 trees, learning rate 0.1, seed 42."""
     max_iter: int = 100
     max_depth: int = 3
     step_size: float = 0.1
