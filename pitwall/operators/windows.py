@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitwall.config import ensure_checkpoint_dir, shuffle_partitions
+from pitwall.config import ensure_checkpoint_dir
 
 DRIVER_KEY = ["driver_id"]
 DRIVER_ORDER = ["Date", "series_id", "Round"]
@@ -28,6 +28,20 @@ HALO = "_halo"
 OFFSET = "_offset"
 
 
+def _range_blocks(df: DataFrame, cols: list[str], blocks: int | None) -> DataFrame:
+    """Rows with ``_blk``: the index of the contiguous range of ``cols`` they fall in.
+
+    Without an explicit count the range exchange uses the session's shuffle partitions and
+    adaptive execution merges neighbouring ranges into right-sized blocks. The assignment is
+    fixed once by a reliable checkpoint: every branch that reads it must see the same block of
+    each row, and a range exchange planned again per branch would sample new bounds.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    by = [F.col(c) for c in cols]
+    ranged = df.repartitionByRange(blocks, *by) if blocks else df.repartitionByRange(*by)
+    return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def ordered_frames(
     df: DataFrame,
     key: list[str],
@@ -48,16 +62,8 @@ def ordered_frames(
     ``running`` maps output names to numeric columns whose sum over the key's rows up to and
     including the current row is returned. An empty ``key`` orders the whole input.
     """
-    spark = df.sparkSession
-    n = blocks or shuffle_partitions(spark)
     carried = list(dict.fromkeys([*order, *value_cols]))
-
-    # Range blocks are fixed once and checkpointed: every branch below must see the same
-    # block of each row, and a range exchange re-planned per branch would sample afresh.
-    ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in [*key, *order]])
-              .withColumn(BLOCK, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = _range_blocks(df, [*key, *order], blocks)
 
     # Per (key, block): its last `lookback` rows, row count and sums. Small: <= blocks per key.
     # Computed without joins, so NULL key values group like any other value.
@@ -185,12 +191,7 @@ def carry_last(df: DataFrame, key: list[str], order: list[str], flag: str,
     window over block summaries (at most one row per block), and inside a block by a window
     over the block's rows. No task ever holds all rows of one key.
     """
-    spark = df.sparkSession
-    n = blocks or shuffle_partitions(spark)
-    ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in [*key, *order]])
-              .withColumn(BLOCK, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = _range_blocks(df, [*key, *order], blocks)
     packed = F.when(F.col(flag), F.struct(*[F.col(c) for c in value_cols]))
     ordering = F.when(F.col(flag), F.struct(*[F.col(c) for c in order]))
     per_block = (ranged.groupBy(*key, BLOCK)

@@ -1,0 +1 @@
+"""Jobs over a folder of landed tables: history, modeling and batch scoring."""
