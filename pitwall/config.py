@@ -67,7 +67,3 @@ def stable_key(*parts: object) -> str:
     """A short stable hash of the given values, used to name reusable artifacts."""
     text = "\x1f".join(str(p) for p in parts)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
