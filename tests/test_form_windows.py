@@ -142,3 +142,32 @@ def test_running_sums_and_carry_forward(spark, blocks):
     cols = ["driver_id", "Round", "total", "last_top3"]
     assert sorted(map(tuple, got.select(*cols).collect())) == \
         sorted(map(tuple, expected.select(*cols).collect()))
+
+
+try:
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+except ImportError:
+    given = None
+
+if given is not None:
+    @settings(max_examples=4, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "x", "y"]),
+                              st.integers(0, 400), st.integers(1, 20),
+                              st.one_of(st.none(), st.integers(0, 25))),
+                    min_size=1, max_size=80, unique_by=lambda r: (r[0], r[1])),
+           st.integers(1, 6))
+    def test_block_windows_property(spark, rows, blocks):
+        data = [(k, datetime.date(2015, 1, 1) + datetime.timedelta(days=d), 0, d, f, f,
+                 None if p is None else float(p)) for k, d, f, p in rows]
+        df = spark.createDataFrame(
+            data, "driver_id string, Date date, series_id long, Round int, finish_pos int, "
+                  "grid_pos int, points double")
+        order = ["Date", "series_id", "Round"]
+        plain = df.withColumns(driver_frames(Window.partitionBy("driver_id").orderBy(*order)))
+        got = ordered_frames(df, ["driver_id"], order, 5, driver_frames,
+                             ["finish_pos", "grid_pos", "points"], blocks=blocks)
+        cols = ["driver_id", "Round", "roll_avg_finish_3", "roll_wins_5", "prev_points"]
+        assert sorted(map(tuple, got.select(*cols).collect())) == \
+            sorted(map(tuple, plain.select(*cols).collect()))
