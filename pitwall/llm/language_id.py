@@ -217,7 +217,7 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("_language.score").alias("score"))
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """``docs`` without the documents whose language can't be told."""
     told = predict(docs, fit(docs))
     return told.where((F.col("_language.lang") != "und") & (F.col("_language.score") >= min_score)
