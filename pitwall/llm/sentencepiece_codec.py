@@ -31,8 +31,9 @@ from pitwall.llm.storage import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-WORDS_KNOWN = 500_000
-PAIRS_KNOWN = 1_000_000
+WORDS_KNOWN = 250_000
+PAIRS_KNOWN = 250_000
+ROWS_AT_ONCE = 1024
 CHARS_AT_ONCE = 1 << 21
 
 
@@ -149,7 +150,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, id_col: str
     codec = PieceCodec.load(model_path or default_model())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             texts = batch.column(1).to_pylist()
             ids = list(codec.encode(texts))
             ends = np.cumsum([0, *map(len, ids)])
