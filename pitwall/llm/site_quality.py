@@ -72,7 +72,8 @@ def prior_strength(sites: DataFrame, rate: Column) -> Column:
     chance = rate * (1 - rate)
     spread = F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - rate, 2)) - chance * (F.count("*") - 1)
     room = F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n")
-    between = F.when(room > 0, F.greatest(spread / room, chance * 1e-4)).otherwise(chance * 1e-4)
+    least = F.greatest(chance * 1e-4, F.lit(1e-9))
+    between = F.when(room > 0, F.greatest(spread / room, least)).otherwise(least)
     return F.greatest(chance / between - 1, F.lit(1.0))
 
 
