@@ -12,17 +12,22 @@ from pitwall.operators.windows import driver_form, team_form
 
 WARMUP_COLUMNS = ["roll_avg_finish_3", "roll_avg_grid_3", "team_form_3", "prev_points"]
 ROW_KEY = ["series_id", "Year", "Round", "driver_id"]
+# What the driver windows read of a result.
+DRIVER_HISTORY = [*ROW_KEY, "Date", "finish_pos", "grid_pos", "points"]
 
 
 def form_features(results: DataFrame) -> DataFrame:
     """All results rows with the five window features, before warm-up rows are removed.
 
     Driver windows run over every classified row; team windows over rows with a team name, so
-    rows without a team feed their driver's windows and get a NULL team form.
+    rows without a team feed their driver's windows and get a NULL team form. Windows run over the
+    few columns they read and are joined to the full rows once.
     """
-    with_driver = driver_form(results)
-    with_team = team_form(results.select(*ROW_KEY, "Date", "team", "points"))
-    return with_driver.join(with_team.select(*ROW_KEY, "team_form_3"), ROW_KEY, "left")
+    history = results.where(F.col("driver_id").isNotNull())
+    drivers = driver_form(history.select(*DRIVER_HISTORY))
+    teams = team_form(history.select(*ROW_KEY, "Date", "team", "points"))
+    return (history.join(drivers.select(*ROW_KEY, *schemas.DRIVER_FORM), ROW_KEY, "left")
+            .join(teams.select(*ROW_KEY, "team_form_3"), ROW_KEY, "left"))
 
 
 def label_winner(df: DataFrame) -> DataFrame:

@@ -2,17 +2,11 @@
 
 The model takes six unscaled numeric inputs and three categories (driver, team, event name).
 Categories are learned from training rows in text order; a value never seen in training
-still scores. Two encodings of the categories are available:
+scores as all zeros.
 
-- ``"one_hot"`` (default): one 0/1 input per training category; a value unseen in training
-  is all zeros. Trees split one category against the rest, which generalises well.
-- ``"categorical"``: each category column is one indexed categorical input. Training cost
-  grows with rows x 9 inputs instead of rows x number of categories, but subset splits over
-  thousands of drivers overfit badly (hold-out ROC-AUC well below ordering by grid slot), so
-  it is offered for experiments only.
-
-MLlib's tree learner visits every input of every row, so one-hot training cost grows with rows
-x number of categories; see the project notes for measured times.
+MLlib's tree learner visits every input of every row, so the trees are fitted on at most
+``max_fit_rows`` labelled rows: a seeded hash sample over the whole training split. Splits, metrics and
+scoring always cover all rows.
 
 Trees: 100 rounds of depth-3 boosting with learning rate 0.1 and seed 42, log loss.
 """
@@ -32,6 +26,8 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.operators.windows import ordered_frames
 
+# Labelled rows that the trees are fitted on.
+MAX_FIT_ROWS = 20_000
 # Text standing in for a missing category: it sorts after every other text, so a missing value
 # is its own category placed after all named ones.
 MISSING_CATEGORY = "\uffff"
@@ -47,7 +43,7 @@ class TreeParams:
     max_depth: int = 3
     step_size: float = 0.1
     seed: int = 42
-    min_bins: int = 256
+    max_bins: int = 256
 
 
 def _filled(c: str) -> str:
@@ -90,43 +86,23 @@ def category_slots(train: DataFrame, rows: DataFrame, key: list[str]) -> DataFra
                          F.coalesce("width", F.lit(0)).alias("width"), F.col("slot").cast("int"))
 
 
-def fit_encoders(train: DataFrame, encoding: str = "one_hot",
-                 max_categories: int | None = None) -> PipelineModel:
-    """Fit the category encoders and the input assembler on the training rows.
-
-    ``max_categories`` (default: no bound) keeps, per category column, only the most frequent
-    training values (ties by text); the others encode like values unseen in training. It
-    bounds the one-hot width, and with it the cost of tree training, on very large data.
-    """
+def fit_encoders(train: DataFrame) -> PipelineModel:
+    """Fit the category encoders and the input assembler on the training rows."""
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"coalesce({c}, '{MISSING_CATEGORY}') AS {_filled(c)}" for c in schemas.CATEGORY_INPUTS)
         + " FROM __THIS__")
     filled = fill.transform(train)
-    indexers = []
-    for c in schemas.CATEGORY_INPUTS:
-        source = filled.select(_filled(c))
-        if max_categories is not None:
-            # The vocabulary size is the feature here: a top-k by training frequency.
-            kept = (source.groupBy(_filled(c)).count()
-                    .orderBy(F.desc("count"), F.asc(_filled(c))).limit(int(max_categories)))
-            source = source.join(kept.select(_filled(c)), _filled(c), "left_semi")
-        indexers.append(StringIndexer(
-            inputCol=_filled(c), outputCol=_index(c), stringOrderType="alphabetAsc",
-            handleInvalid="keep").fit(source))
-    stages = [fill, *indexers]
-    if encoding == "one_hot":
-        indexed = PipelineModel(stages=stages).transform(train)
-        # The indexer maps values unseen in training to its last index; dropping the last
-        # one-hot slot makes them all zeros, and every block has one slot per training value.
-        stages.append(OneHotEncoder(
-            inputCols=[_index(c) for c in schemas.CATEGORY_INPUTS],
-            outputCols=[_onehot(c) for c in schemas.CATEGORY_INPUTS],
-            dropLast=True, handleInvalid="error").fit(indexed))
-        inputs = [*schemas.NUMERIC_INPUTS, *[_onehot(c) for c in schemas.CATEGORY_INPUTS]]
-    elif encoding == "categorical":
-        inputs = [*schemas.NUMERIC_INPUTS, *[_index(c) for c in schemas.CATEGORY_INPUTS]]
-    else:
-        raise ValueError(f"unknown encoding {encoding!r}")
+    stages = [fill, *(StringIndexer(
+        inputCol=_filled(c), outputCol=_index(c), stringOrderType="alphabetAsc",
+        handleInvalid="keep").fit(filled.select(_filled(c))) for c in schemas.CATEGORY_INPUTS)]
+    indexed = PipelineModel(stages=stages).transform(train)
+    # The indexer maps values unseen in training to its last index; dropping the last one-hot
+    # slot makes them all zeros, and every block has one slot per training value.
+    stages.append(OneHotEncoder(
+        inputCols=[_index(c) for c in schemas.CATEGORY_INPUTS],
+        outputCols=[_onehot(c) for c in schemas.CATEGORY_INPUTS],
+        dropLast=True, handleInvalid="error").fit(indexed))
+    inputs = [*schemas.NUMERIC_INPUTS, *[_onehot(c) for c in schemas.CATEGORY_INPUTS]]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error"))
     return PipelineModel(stages=stages)
 
@@ -136,34 +112,35 @@ def model_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: F.col(c).cast("double") for c in schemas.NUMERIC_INPUTS})
 
 
-def assemble_features(train: DataFrame, rows: DataFrame, encoding: str = "one_hot",
-                      max_categories: int | None = None) -> tuple[PipelineModel, DataFrame]:
+def assemble_features(train: DataFrame, rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit the encoders on ``train`` and return them with ``rows`` assembled into ``features``."""
-    prefix = fit_encoders(model_inputs(train), encoding, max_categories)
+    prefix = fit_encoders(model_inputs(train))
     return prefix, prefix.transform(model_inputs(rows))
 
 
-def fit_gbt(train: DataFrame, encoding: str = "one_hot",
-            params: TreeParams = TreeParams(), max_categories: int | None = None
+def fit_sample(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """About ``max_rows`` rows spread over the whole split by a hash of the row; all, if fewer."""
+    share = min(1.0, max_rows / max(1, train.count()))
+    slots = 1 << 30
+    place = F.pmod(F.xxhash64(*train.columns, F.lit(seed)), F.lit(slots))
+    return train.where(place < int(share * slots))
+
+
+def fit_gbt(train: DataFrame, params: TreeParams = TreeParams(), max_fit_rows: int = MAX_FIT_ROWS
             ) -> PipelineModel:
-    """Fit encoders and boosted trees on the training rows (label ``winner``)."""
+    """Fit encoders and boosted trees on labelled training rows (label ``winner``)."""
     train = model_inputs(train).select(*schemas.MODEL_INPUTS, LABEL)
-    prefix = fit_encoders(train, encoding, max_categories)
-    # Categorical splits need one bin per category, plus one for unseen values.
-    widest = max(len(stage.labelsArray[0]) for stage in prefix.stages
-                 if hasattr(stage, "labelsArray")) + 1
-    max_bins = max(params.min_bins, widest if encoding == "categorical" else 2)
-    prepared = prefix.transform(train).select("features", F.col(LABEL).cast("double").alias(LABEL))
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    train = fit_sample(train, max_fit_rows, params.seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        gbt = GBTClassifier(
+        prefix = fit_encoders(train)
+        prepared = prefix.transform(train).select("features", F.col(LABEL).cast("double").alias(LABEL))
+        trees = GBTClassifier(
             labelCol=LABEL, featuresCol="features", maxIter=params.max_iter,
             maxDepth=params.max_depth, stepSize=params.step_size, seed=params.seed,
-            maxBins=max_bins, lossType="logistic", subsamplingRate=1.0,
-            featureSubsetStrategy="all", minInstancesPerNode=1)
-        trees = gbt.fit(prepared)
+            maxBins=params.max_bins, lossType="logistic", subsamplingRate=1.0,
+            featureSubsetStrategy="all", minInstancesPerNode=1).fit(prepared)
     finally:
-        prepared.unpersist()
+        train.unpersist()
     return PipelineModel(stages=[*prefix.stages, trees])
 
 

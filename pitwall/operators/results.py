@@ -7,7 +7,7 @@ engine's column names, drop rows without a finishing position and cast positions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -30,17 +30,12 @@ def latest_versions(results: DataFrame, key: list[str] | None = None,
                     order: str = "ingested_at") -> DataFrame:
     """Keep the newest version (largest ``ingested_at``) of each key; copies count once.
 
-    Written as a ``max_by`` aggregate rather than a window so that Spark combines versions on
-    the map side before the shuffle: a key delivered millions of times costs one row per map
-    task, never one oversized group.
+    A row number of one lets Spark read only the columns that a query uses, and drop older
+    versions on the map side before the shuffle.
     """
-    key = key or ENTRANT_KEY
-    rest = [c for c in results.columns if c not in key]
-    packed = F.struct(*[F.col(c) for c in rest])
-    return (results.groupBy(*key)
-            .agg(F.max_by(packed, F.col(order)).alias("_row"))
-            .select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
-            .select(*results.columns))
+    newest = Window.partitionBy(*(key or ENTRANT_KEY)).orderBy(F.col(order).desc())
+    return results.withColumn("_version", F.row_number().over(newest)).where(
+        F.col("_version") == 1).drop("_version")
 
 
 def scheduled_events(schedule: DataFrame) -> DataFrame:
@@ -71,20 +66,18 @@ def drop_unclassified(results: DataFrame, position: str = "finish_pos") -> DataF
 
 
 def cast_positions(results: DataFrame) -> DataFrame:
-    """Truncate finish and grid positions to int; a classified row without grid is an error."""
-    grid = F.col("grid_pos")
-    checked = F.when(
-        grid.isNull(),
-        F.raise_error(F.concat(
-            F.lit("classified result without a grid slot: series "),
-            F.col("series_id").cast("string"), F.lit(" "), F.col("Year").cast("string"),
-            F.lit(" round "), F.col("Round").cast("string"), F.lit(" driver "),
-            F.col("driver_id"))),
-    ).otherwise(grid)
-    return results.withColumns({
-        "finish_pos": F.col("finish_pos").cast("int"),
-        "grid_pos": checked.cast("int"),
-    })
+    """Truncate finish and grid positions to int; a classified row without grid is an error.
+
+    The check filters rows, so it runs whichever columns a query keeps. Its message names the
+    event date, which keeps the check behind the join that drops unscheduled races.
+    """
+    date = F.col("Date").cast("string") if "Date" in results.columns else F.lit(None)
+    missing = F.raise_error(F.concat_ws(
+        " ", F.lit("classified result without a grid slot: series"), F.col("series_id").cast("string"),
+        F.col("Year").cast("string"), F.lit("round"), F.col("Round").cast("string"), date,
+        F.lit("driver"), F.col("driver_id"))).cast("boolean")
+    checked = results.where(F.when(F.col("grid_pos").isNull(), missing).otherwise(F.lit(True)))
+    return checked.withColumns({c: F.col(c).cast("int") for c in ("finish_pos", "grid_pos")})
 
 
 def current_results(results: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def quarantine_results(spark: SparkSession, root: str, out: str | None = None) -
     bad = quality.quarantine_results(t.results(), t.raw_schedule())
     path = out or new_run_path(spark, "quarantine")
     bad.write.mode("errorifexists").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select(*quality.VERSION_KEY, "reason", "n_rows")
+    return spark.read.schema(bad.schema).parquet(path).select(*quality.VERSION_KEY, "reason", "n_rows")
 
 
 def result_amendments(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def result_amendments(spark: SparkSession, root: str) -> DataFrame:
 # -- features ------------------------------------------------------------------------------
 
 def features_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The training feature table, as a lazy plan (nothing written)."""
+    """The training feature table. Planning it checkpoints the order of the form windows."""
     return feats.build_features(clean_results(spark, root))
 
 
@@ -143,24 +143,28 @@ def read_features(spark: SparkSession, root: str, path: str | None = None) -> Da
     return sinks.read_features(spark, path).select(*schemas.STORED_FEATURES_COLUMNS)
 
 
+def _driver_form(spark: SparkSession, root: str) -> DataFrame:
+    return windows.driver_form(clean_results(spark, root).select(*feats.DRIVER_HISTORY))
+
+
 def _all_form(spark: SparkSession, root: str) -> DataFrame:
     return feats.form_features(clean_results(spark, root))
 
 
 def roll_avg_finish_3(spark: SparkSession, root: str) -> DataFrame:
-    return _all_form(spark, root).select(*ROW_KEY, "roll_avg_finish_3")
+    return _driver_form(spark, root).select(*ROW_KEY, "roll_avg_finish_3")
 
 
 def roll_avg_grid_3(spark: SparkSession, root: str) -> DataFrame:
-    return _all_form(spark, root).select(*ROW_KEY, "roll_avg_grid_3")
+    return _driver_form(spark, root).select(*ROW_KEY, "roll_avg_grid_3")
 
 
 def roll_wins_5(spark: SparkSession, root: str) -> DataFrame:
-    return _all_form(spark, root).select(*ROW_KEY, "roll_wins_5")
+    return _driver_form(spark, root).select(*ROW_KEY, "roll_wins_5")
 
 
 def prev_points(spark: SparkSession, root: str) -> DataFrame:
-    return _all_form(spark, root).select(*ROW_KEY, "prev_points")
+    return _driver_form(spark, root).select(*ROW_KEY, "prev_points")
 
 
 def team_form_3(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Training writes the feature table into the bundle first and trains from the table read back,
 so the long window lineage is computed once and the fit reads plain Parquet. Scoring jobs load
-the committed bundle; when none exists under the default location they train one first (the
-reuse rule of ``train_job``).
+the committed bundle and never train; ``ensure_bundle`` trains one where none is complete.
 """
 
 from __future__ import annotations
@@ -28,15 +27,11 @@ from pitwall.sources.tables import Tables
 
 RACE = schemas.RACE_KEY
 ROW_KEY = [*RACE, "driver_id"]
-# Largest scenario table that the sweep broadcasts to every task.
-MAX_BROADCAST_SCENARIOS = 100_000
 
 
-def default_bundle_root(spark: SparkSession, root: str, test_year_start: int | None = None,
-                        encoding: str = "one_hot") -> str:
+def default_bundle_root(spark: SparkSession, root: str, test_year_start: int | None = None) -> str:
     """Where the bundle trained from ``root`` lives by default, below the shared folder."""
-    key = stable_key(os.path.abspath(root) if "://" not in root else root, test_year_start,
-                     encoding)
+    key = stable_key(os.path.abspath(root) if "://" not in root else root, test_year_start)
     return shared_path(spark, "bundles", key)
 
 
@@ -56,27 +51,26 @@ def evaluate(scored_test: DataFrame, n_train: DataFrame) -> DataFrame:
 
 
 def fit_and_evaluate(features: DataFrame, test_year_start: int | None = None,
-                     encoding: str = "one_hot",
                      params: model.TreeParams = model.TreeParams()
                      ) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit on the chronological train split only; returns model, metrics and scored test rows."""
     split = splits.chronological_split(features, test_year_start)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    fitted = model.fit_gbt(train, encoding, params)
+    fitted = model.fit_gbt(train, params)
     scored = model.score(fitted, test.select(*_columns_for_scoring("Date", "winner")))
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
     return fitted, evaluate(scored, n_train), scored
 
 
 def train_and_evaluate(spark: SparkSession, root: str, test_year_start: int | None = None,
-                       bundle_root: str | None = None, encoding: str = "one_hot",
+                       bundle_root: str | None = None,
                        params: model.TreeParams = model.TreeParams()) -> DataFrame:
     """Build features, fit the win classifier, save the bundle and return hold-out metrics."""
-    bundle_root = bundle_root or default_bundle_root(spark, root, test_year_start, encoding)
+    bundle_root = bundle_root or default_bundle_root(spark, root, test_year_start)
     writer = bundles.BundleWriter(spark, bundle_root)
     table = writer.write_features(history.features_plan(spark, root))
-    fitted, report, _ = fit_and_evaluate(table, test_year_start, encoding, params)
+    fitted, report, _ = fit_and_evaluate(table, test_year_start, params)
     writer.write_model(fitted)
     writer.write_columns()
     writer.commit()
@@ -149,11 +143,11 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
     return model.category_slots(train, table, ROW_KEY)
 
 
-def assemble_features(spark: SparkSession, root: str, encoding: str = "one_hot") -> DataFrame:
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Every feature row with its assembled input vector (six numerics, three one-hot blocks)."""
     table = history.features_plan(spark, root)
     train = splits.split_by_date(table).where(F.col("split") == "train")
-    _, assembled = model.assemble_features(train, table, encoding)
+    _, assembled = model.assemble_features(train, table)
     return assembled.select(*ROW_KEY, "features",
                             F.size(vector_to_array("features")).alias("width"))
 
@@ -194,8 +188,7 @@ def _scenario_rows(spark: SparkSession, root: str, features: DataFrame, requests
     t = Tables(spark, root)
     rows = history.serving_features(spark, root, features)
     combos = requests.select(*RACE, "scenario_id").distinct()
-    per_combo = rows.join(combos, RACE, "inner").withColumn(scenarios.ORIGINAL_ABBR,
-                                                            F.col("drv_abbr"))
+    per_combo = scenarios.keep_originals(rows.join(combos, RACE, "inner"))
     out = scenarios.apply_weights(per_combo, scenarios.scenario_weights(t.scenarios()))
     if stage in ("overrides", "edits"):
         out = scenarios.apply_overrides(out, t.overrides())
@@ -231,36 +224,39 @@ def replace_features(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_scenarios(spark: SparkSession, root: str, requests: DataFrame, whatif: bool,
                      bundle_root: str | None = None) -> DataFrame:
-    """Score and rank each distinct (race, scenario) of ``requests`` with the saved bundle."""
-    loaded = ensure_bundle(spark, root, bundle_root)
+    """Score and rank each distinct (race, scenario) of ``requests`` with the saved bundle.
+
+    Scoring never trains: a bundle that is missing, or lacks a part, is an error.
+    """
+    loaded = bundles.load_bundle(spark, bundle_root or default_bundle_root(spark, root))
     rows = _scenario_rows(spark, root, loaded.features, requests,
                           "edits" if whatif else "weights")
     scored = model.score(loaded.model, rows)
-    return ranking.rank_entrants(scored, [*RACE, "scenario_id"])
+    return ranking.rank_entrants(scored, [*scenarios.ORIGINAL_RACE, "scenario_id"])
 
 
 def attach_requests(ranked: DataFrame, requests: DataFrame) -> DataFrame:
     """Attach ranked (race, scenario) rows to every request of that race and scenario."""
     req = requests.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in RACE],
                           F.col("scenario_id").alias("_r_sid"))
-    cond = ([F.col(c) == F.col(f"_r_{c}") for c in RACE]
+    cond = ([F.col(o) == F.col(f"_r_{c}") for o, c in zip(scenarios.ORIGINAL_RACE, RACE)]
             + [F.col("scenario_id").eqNullSafe(F.col("_r_sid"))])
     return ranked.join(req, cond, "inner").drop(*[f"_r_{c}" for c in RACE], "_r_sid")
 
 
-def predict_race(spark: SparkSession, root: str) -> DataFrame:
+def predict_race(spark: SparkSession, root: str, bundle_root: str | None = None) -> DataFrame:
     """Ranked leaderboard of every valid request under its scenario's weights."""
     requests = valid_requests(spark, root)
-    ranked = ranked_scenarios(spark, root, requests, whatif=False)
+    ranked = ranked_scenarios(spark, root, requests, whatif=False, bundle_root=bundle_root)
     out = attach_requests(ranked, requests)
     return out.select("request_id", "rank", "driver_id", "drv_abbr", "team", "grid_pos",
                       "win_prob")
 
 
-def predict_whatif(spark: SparkSession, root: str) -> DataFrame:
+def predict_whatif(spark: SparkSession, root: str, bundle_root: str | None = None) -> DataFrame:
     """Full ranked prediction table of every valid request under weights, overrides, edits."""
     requests = valid_requests(spark, root)
-    ranked = ranked_scenarios(spark, root, requests, whatif=True)
+    ranked = ranked_scenarios(spark, root, requests, whatif=True, bundle_root=bundle_root)
     out = attach_requests(ranked, requests)
     return out.select("request_id", "scenario_id", "rank", "win_prob", *schemas.SERVING_COLUMNS)
 
@@ -269,7 +265,7 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Top pick of every servable race under every scenario's weights (and unit weights).
 
     The output is races x scenarios by definition; the scenario table is joined to the
-    entrants as a broadcast product because every entrant meets every scenario.
+    entrants as a product because every entrant meets every scenario.
     """
     t = Tables(spark, root)
     loaded = ensure_bundle(spark, root)
@@ -281,10 +277,6 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
                                  "scenario_id string, w_grid double, w_form double, w_team double")
     all_weights = weights.unionByName(unit)
     weight_rows = all_weights.select(F.col("scenario_id").alias("_sid"), *scenarios.WEIGHTS)
-    # Every entrant meets every scenario. The scenario table is a small dimension: it is
-    # broadcast only after its size is checked, otherwise Spark plans the product itself.
-    if weight_rows.limit(MAX_BROADCAST_SCENARIOS + 1).count() <= MAX_BROADCAST_SCENARIOS:
-        weight_rows = F.broadcast(weight_rows)
     swept = rows.crossJoin(weight_rows)
     scaled = swept.withColumns({c: F.col(c) * F.col(w)
                                 for c, w in scenarios.WEIGHTED_INPUTS.items()})

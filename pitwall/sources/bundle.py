@@ -85,14 +85,20 @@ def save_bundle(spark: SparkSession, root: str, model: PipelineModel, features:
 def latest_attempt(spark: SparkSession, root: str) -> str | None:
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_committed")
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return commits.agg(F.max("attempt")).first()[0]
 
 
 def bundle_complete(spark: SparkSession, root: str) -> bool:
-    """True when a committed attempt exists; a committed attempt has all three parts."""
-    return latest_attempt(spark, root) is not None
+    """True when the newest committed attempt has all three parts."""
+    try:
+        load_bundle(spark, root)
+    except BundleError:
+        return False
+    return True
 
 
 def load_parts(spark: SparkSession, path: str) -> ModelBundle:

@@ -71,9 +71,9 @@ def prediction_file_name(year: F.Column, rnd: F.Column) -> F.Column:
 def export_csv(ranked: DataFrame, path: str, race_cols: list[str] | None = None) -> None:
     """Write one CSV per race (header, no index), rows in rank order, columns as exported.
 
-    Files land as ``{path}/series_id=S/file=prediction_{Year}_R{Round:02d}.csv/part-*.csv``:
-    the race key drives the shuffle, so each race's rows are written by one task, sorted by
-    rank, and a large number of races is written in parallel.
+    Files land as ``{path}/series_id=S/prediction_{Year}_R{Round:02d}.csv``. The race key drives
+    the shuffle, so each race's rows are written by one task, sorted by rank, and a large number of
+    races is written in parallel; each file then moves from its own folder to its name.
     """
     race_cols = race_cols or schemas.RACE_KEY
     out = (ranked.withColumn("file", prediction_file_name(F.col("Year"), F.col("Round")))
@@ -83,7 +83,21 @@ def export_csv(ranked: DataFrame, path: str, race_cols: list[str] | None = None)
     (out.write.mode("errorifexists").partitionBy("series_id", "file")
      .option("header", True).option("dateFormat", "yyyy-MM-dd")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("escape", '"').csv(path))
+    _name_files(ranked.sparkSession, path)
+
+
+def _name_files(spark: SparkSession, path: str) -> None:
+    """Turn each folder ``file=NAME`` with one part file into a file ``NAME`` beside it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = jvm_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for series in files.listStatus(jvm_path(path)):
+        for folder in files.listStatus(series.getPath()) if series.isDirectory() else ():
+            name = folder.getPath().getName().removeprefix("file=")
+            for part in files.listStatus(folder.getPath()):
+                if not files.rename(part.getPath(), jvm_path(series.getPath(), name)):
+                    raise OSError(f"can't name {part.getPath()} {name}")
+            files.delete(folder.getPath(), True)
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -92,13 +106,13 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
              "Position": T.DoubleType(), "Year": T.IntegerType(), "Round": T.IntegerType()}
     schema = T.StructType(
         [T.StructField(c, types[c], True) for c in schemas.PREDICTION_COLUMNS]
-        + [T.StructField("series_id", T.LongType(), True),
-           T.StructField("file", T.StringType(), True)])
+        + [T.StructField("series_id", T.LongType(), True)])
     # Empty text is written quoted ("") and NULL as an empty field; a NUL null marker keeps the
     # two apart when reading back.
     return (spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
             .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("basePath", path).csv(path))
+            .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
+            .option("basePath", path).csv(path).withColumn("file", F.col("_metadata.file_name")))
 
 
 def export_json(leaderboard: DataFrame, path: str) -> None:

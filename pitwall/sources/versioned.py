@@ -35,7 +35,7 @@ class VersionedTable:
         part_types = {f.name: f.dataType for f in schema.fields}
         self._commit_schema = T.StructType(
             [T.StructField(VERSION_COLUMN, T.StringType()), T.StructField("kind", T.StringType()),
-             T.StructField("batch", T.StringType())]
+             T.StructField("batch", T.StringType()), T.StructField("n_rows", T.LongType())]
             + [T.StructField(c, part_types[c]) for c in self.partition_cols]
         )
 
@@ -69,16 +69,18 @@ class VersionedTable:
     def batch_applied(self, batch: str) -> bool:
         return bool(self.commits().where(F.col("batch") == F.lit(batch)).limit(1).count())
 
-    def _commit(self, version: str, kind: str, batch: str | None, partitions: DataFrame | None):
+    def _commit(self, version: str, kind: str, batch: str | None, partitions: DataFrame | None,
+                n_rows: int = 0):
         head = self.spark.createDataFrame(
-            [(version, kind, batch, *([None] * len(self.partition_cols)))], self._commit_schema
+            [(version, kind, batch, n_rows, *([None] * len(self.partition_cols)))], self._commit_schema
         )
         rows = head
         if partitions is not None:
             rows = head.unionByName(
                 partitions.select(*self.partition_cols).distinct()
                 .select(F.lit(version).alias(VERSION_COLUMN), F.lit(kind).alias("kind"),
-                        F.lit(batch).cast("string").alias("batch"), *self.partition_cols)
+                        F.lit(batch).cast("string").alias("batch"),
+                        F.lit(n_rows).cast("long").alias("n_rows"), *self.partition_cols)
             )
         # One file per commit, so the commit record appears in a single rename.
         rows.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/c={version}")
@@ -91,11 +93,22 @@ class VersionedTable:
          .partitionBy(VERSION_COLUMN, *self.partition_cols)
          .parquet(self.root))
 
+    def _rows_written(self, version: str) -> int:
+        """Counted from the files, so that a later read can tell an empty table from a lost one."""
+        try:
+            data = self.spark.read.schema(self._data_schema()).option(
+                "basePath", self.root).parquet(self.root)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return 0
+            raise
+        return data.where(F.col(VERSION_COLUMN) == version).count()
+
     def replace(self, df: DataFrame, batch: str | None = None) -> str:
         """Replace the whole table with ``df`` in one commit."""
         version = new_token()
         self._write_version(df, version)
-        self._commit(version, REPLACE, batch, None)
+        self._commit(version, REPLACE, batch, None, self._rows_written(version))
         return version
 
     def upsert_partitions(self, df: DataFrame, touched: DataFrame, batch: str | None = None) -> str:
@@ -114,9 +127,13 @@ class VersionedTable:
     # -- reads ----------------------------------------------------------------------------
     def read(self) -> DataFrame:
         commits = self.commits()
-        latest = commits.where(F.col("kind") == REPLACE).agg(F.max(VERSION_COLUMN)).first()[0]
-        if latest is None:
+        newest = commits.where(F.col("kind") == REPLACE).agg(
+            F.max(F.struct(VERSION_COLUMN, "n_rows")).alias("at")).first()["at"]
+        if newest is None:
             raise TableMissingError(f"no committed table at {self.root}")
+        latest = newest[VERSION_COLUMN]
+        if newest["n_rows"] and not self._rows_written(latest):
+            raise TableMissingError(f"the data files of the table at {self.root} are missing")
         names = [f.name for f in self.schema.fields]
         try:
             data = (self.spark.read.schema(self._data_schema())

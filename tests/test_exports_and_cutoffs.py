@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from pitwall import schemas
 from pitwall.functions.columns import days_since_epoch
 from pitwall.operators import splits
 from pitwall.plans import history
@@ -37,3 +40,27 @@ def test_json_export_keeps_null_fields_and_unicode(spark):
     lines = [json.loads(x) for f in glob.glob(f"{path}/part-*") for x in open(f, encoding="utf-8")]
     assert lines == [{"series_id": 1, "Year": 2024, "Round": 3, "rank": 1, "drv_abbr": "ZOË",
                       "team": None, "grid_pos": None, "win_prob": 0.5}]
+
+
+def test_csv_files_carry_the_race_in_their_name(spark, small_dir):
+    # Made-up predictions for the test, one name with a quote.
+    types = {"series_id": "long", "Year": "int", "Round": "int", "rank": "int"}
+    columns = list(dict.fromkeys(["series_id", "Year", "Round", "rank", *schemas.PREDICTION_COLUMNS]))
+    given = {"series_id": 7, "Year": 2024, "Round": 1, "drv_name": 'A "Q" B'}
+    rows = spark.createDataFrame([tuple({**given, "rank": k}.get(c) for c in columns) for k in (2, 1)],
+                                 ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns))
+    path = os.path.join(tempfile.mkdtemp(prefix="pitwall-csv-"), "out")
+    sinks.export_csv(rows, path)
+    with open(f"{path}/series_id=7/prediction_2024_R01.csv", newline="", encoding="utf-8") as file:
+        lines = list(csv.DictReader(file))
+    assert len(lines) == 2 and all(line["drv_name"] == 'A "Q" B' for line in lines)
+    assert {r["file"] for r in sinks.read_export_csv(spark, path).collect()} == {"prediction_2024_R01.csv"}
+
+
+def test_narrow_queries_read_few_columns_and_guards_hold(spark, small_dir, odd_dir):
+    # The checkpointed plan hides its scan, so the query's input is looked at.
+    plan = history.clean_results(spark, small_dir).select("driver_id", "finish_pos")
+    assert "HeadshotUrl" not in plan._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(Exception, match="without a grid slot"):
+        history.label_winner(spark, odd_dir).collect()
+    assert history.quarantine_results(spark, small_dir).columns[-2:] == ["reason", "n_rows"]

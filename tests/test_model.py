@@ -55,11 +55,43 @@ def test_probabilities_unseen_categories_and_reload(spark, small_features):
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
 
 
-def test_one_hot_encoding_trains_and_scores(spark, small_features):
-    fitted = model.fit_gbt(small_features.where(F.col("Year") < 2024), encoding="one_hot",
-                           params=FAST)
-    out = model.score(fitted, small_features.where(F.col("Year") >= 2024))
-    assert out.where(F.col("win_prob").isNull()).count() == 0
+def test_trees_are_fitted_on_a_bounded_sample_of_the_whole_split(spark):
+    rows = spark.range(20_000).withColumn("Year", F.col("id") % 10)
+    sample = model.fit_sample(rows, 2000, seed=1)
+    counts = {r["Year"]: r["count"] for r in sample.groupBy("Year").count().collect()}
+    assert len(counts) == 10 and all(150 < n < 250 for n in counts.values())
+    assert sorted(sample.collect()) == sorted(model.fit_sample(rows, 2000, seed=1).collect())
+    assert model.fit_sample(rows, 20_000, seed=1).count() == 20_000
+
+
+@pytest.mark.parametrize("part", ["model", "features", "columns"])
+def test_a_bundle_without_one_part_is_incomplete(spark, small_features, part):
+    root = os.path.join(tempfile.mkdtemp(prefix="pitwall-bundle-"), "bundle")
+    fitted = model.fit_gbt(small_features.limit(300), params=model.TreeParams(max_iter=1))
+    path = bundles.save_bundle(spark, root, fitted, small_features.limit(10))
+    assert bundles.bundle_complete(spark, root)
+    os.rename(f"{path}/{part}", f"{path}/gone")
+    assert not bundles.bundle_complete(spark, root)
+    with pytest.raises(bundles.BundleError, match={"features": "feature table", "columns": "column list"}.get(part, part)):
+        bundles.load_bundle(spark, root)
+
+
+def test_a_table_without_its_data_files_is_an_error(spark):
+    from pyspark.sql import types as T
+
+    from pitwall.sources.versioned import TableMissingError, VersionedTable
+
+    root = os.path.join(tempfile.mkdtemp(prefix="pitwall-table-"), "table")
+    table = VersionedTable(spark, root, T.StructType([T.StructField("x", T.LongType())]), [])
+    table.replace(spark.range(0).toDF("x"))
+    assert table.read().count() == 0
+    table.replace(spark.range(5).toDF("x"))
+    assert table.read().count() == 5
+    for name in os.listdir(root):
+        if not name.startswith("_"):
+            os.rename(os.path.join(root, name), os.path.join(root, f"_{name}"))
+    with pytest.raises(TableMissingError):
+        table.read()
 
 
 def test_missing_bundle_parts_are_named(spark):
@@ -79,26 +111,13 @@ def test_hold_out_quality_at_least_grid_order(spark, medium_dir):
     assert auc >= grid.first()["roc_auc"] - 0.05
 
 
-def test_bounded_vocabulary_keeps_most_frequent_values(spark):
-    train = spark.createDataFrame(
-        [("a", "T", "E"), ("a", "T", "E"), ("b", "T", "E"), ("c", "U", "F")] * 3,
-        "driver_id string, team string, EventName string")
-    rows = train.withColumns({c: F.lit(1.0) for c in schemas.NUMERIC_INPUTS})
-    encoders = model.fit_encoders(model.model_inputs(rows), "one_hot", max_categories=1)
-    vectors = {r["driver_id"]: r["features"].toArray().tolist()
-               for r in encoders.transform(model.model_inputs(rows)).collect()}
-    width = len(schemas.NUMERIC_INPUTS) + 3
-    assert all(len(v) == width for v in vectors.values())
-    assert vectors["a"][6] == 1.0 and vectors["b"][6] == 0.0 and vectors["c"][6] == 0.0
-
-
 def test_unseen_value_encodes_as_all_zeros(spark):
     train = spark.createDataFrame([("a", "T", "E"), ("b", "T", "E"), ("c", "U", "F")],
                                   "driver_id string, team string, EventName string")
     probe = train.unionByName(spark.createDataFrame(
         [("never-seen", "T", "E")], "driver_id string, team string, EventName string"))
     numeric = {c: F.lit(1.0) for c in schemas.NUMERIC_INPUTS}
-    encoders = model.fit_encoders(model.model_inputs(train.withColumns(numeric)), "one_hot")
+    encoders = model.fit_encoders(model.model_inputs(train.withColumns(numeric)))
     vectors = {r["driver_id"]: r["features"].toArray().tolist()
                for r in encoders.transform(model.model_inputs(probe.withColumns(numeric)))
                .collect()}

@@ -19,7 +19,7 @@ def _rows(spark):
         ("s1", "AAA", "AAA", "T1", 2.0, 3.0, 4.0, 1.0, 10.0, 12.0, 1, 2024, 1),
         ("s1", "BBB", "BBB", "T2", 5.0, 6.0, 7.0, 0.0, 0.0, 8.0, 1, 2024, 1),
         (None, "AAA", "AAA", "T1", 2.0, 3.0, 4.0, 1.0, 10.0, None, 1, 2024, 1),
-    ], ROWS)
+    ], ROWS).transform(scenarios.keep_originals)
 
 
 def test_weights_scale_inputs_and_null_means_one(spark):
@@ -48,6 +48,21 @@ def test_overrides_parse_ignore_and_count(spark):
     assert out[("s1", "BBB")]["n_overrides"] == 0
 
 
+def test_overridden_race_keys_keep_their_edits_and_bad_numbers_are_ignored(spark):
+    overrides = spark.createDataFrame(
+        [("s1", "AAA", "Round", "9"), ("s1", "AAA", "Year", "1e12"), ("s1", "AAA", "series_id", "5")],
+        "scenario_id string, drv_abbr string, column string, value string")
+    edits = spark.createDataFrame(
+        [(1, "s1", 1, 2024, 1, "AAA", 9.0, None, None, None, None, None)],
+        "edit_id long, scenario_id string, series_id long, Year int, Round int, drv_abbr string, "
+        "grid_pos double, roll_avg_finish_3 double, roll_avg_grid_3 double, roll_wins_5 double, "
+        "prev_points double, team_form_3 double").withColumn("edited_at", F.current_timestamp())
+    rows = scenarios.replace_features(scenarios.apply_overrides(_rows(spark), overrides), edits).collect()
+    assert len(rows) == 3
+    a = next(r for r in rows if r["scenario_id"] and r["_orig_abbr"] == "AAA")
+    assert (a["Round"], a["Year"], a["series_id"], a["grid_pos"], a["n_overrides"]) == (9, 2024, 5, 9.0, 2)
+
+
 def test_latest_edit_replaces_only_given_values(spark):
     edits = spark.createDataFrame([
         (1, "s1", 1, 2024, 1, "AAA", 9.0, None, None, None, None, None, "2025-01-01 00:00:00"),
