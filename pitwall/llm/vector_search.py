@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from pitwall.llm.storage import read_table, stored
 
 SAMPLE_ROWS = 20_000
-LEAF_SAMPLE = 100           # a node with fewer sampled vectors is a leaf
+LEAF_SAMPLE = 400           # a node with fewer sampled vectors is a leaf
 BRANCHES = 8
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.97
 BLOCK_ROWS = 4096
+QUERIES_AT_ONCE = 32
 
 
 class Node:
@@ -90,16 +91,19 @@ def top_matches(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
                 k: int) -> pd.DataFrame:
     """The ``k`` best vectors of each query but itself, exact among those given."""
     found = []
-    for start in range(0, len(queries), 256):
-        rough = queries[start:start + 256] @ vectors.T
-        for q, own, scores in zip(queries[start:start + 256], query_ids[start:start + 256], rough):
-            scores[ids == own] = -np.inf
-            least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-            near = np.flatnonzero((scores >= least - 1e-9 * max(1.0, abs(least))) & (scores > -np.inf)
-                                  if least > -np.inf else scores > -np.inf)
-            exact = (vectors[near] * q).sum(axis=1)
-            best = np.lexsort((ids[near], -exact))[:k]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near][best], "score": exact[best]}))
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        asked, own = queries[start:start + QUERIES_AT_ONCE], query_ids[start:start + QUERIES_AT_ONCE]
+        rough = asked @ vectors.T
+        rough[own[:, None] == ids[None]] = -np.inf
+        least = np.partition(rough, -k, axis=1)[:, [-k]] if len(vectors) > k else np.full((len(own), 1), -np.inf)
+        # Products of one matrix may differ in the last bits, so ties are settled on exact sums.
+        margin = 1e-9 * np.maximum(1.0, np.abs(np.where(np.isfinite(least), least, 0.0)))
+        row, near = np.nonzero((rough >= least - margin) & (rough > -np.inf))
+        exact = (vectors[near] * asked[row]).sum(axis=1)
+        order = np.lexsort((ids[near], -exact, row))
+        row, near, exact = row[order], near[order], exact[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[near], "score": exact})[first])
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
