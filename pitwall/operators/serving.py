@@ -89,14 +89,18 @@ def impute_cold_start(rows: DataFrame, means: DataFrame, count_col: str | None =
     return out.drop("mean_finish", "mean_grid", "mean_points")
 
 
+def with_latest_form(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Serving rows with the latest form of driver and team in ``features``, cold starts imputed."""
+    known = join_team_state(join_driver_state(rows, latest_driver_state(features)),
+                            latest_team_state(features))
+    return impute_cold_start(known, history_means(features)).select(*schemas.SERVING_COLUMNS)
+
+
 def serving_features(results: DataFrame, schedule: DataFrame, requests: DataFrame,
                      features: DataFrame) -> DataFrame:
     """Model-ready rows for every servable requested race, cold starts imputed."""
     targets = target_races(requests, schedule)
-    rows = serving_rows(scan_entries(results, targets), targets)
-    rows = join_team_state(join_driver_state(rows, latest_driver_state(features)),
-                           latest_team_state(features))
-    return impute_cold_start(rows, history_means(features)).select(*schemas.SERVING_COLUMNS)
+    return with_latest_form(serving_rows(scan_entries(results, targets), targets), features)
 
 
 def cold_start_report(serving: DataFrame, features: DataFrame) -> DataFrame:

@@ -292,13 +292,19 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 # -- evaluation jobs -----------------------------------------------------------------------
 
+def hold_out_rows(spark: SparkSession, root: str, test_year_start: int | None = None
+                  ) -> tuple[PipelineModel, DataFrame]:
+    """The trained model and the hold-out rows of its feature table."""
+    loaded = ensure_bundle(spark, root, test_year_start=test_year_start)
+    split = splits.chronological_split(loaded.features, test_year_start)
+    return loaded.model, split.where(F.col("split") == "test").select(
+        *_columns_for_scoring("winner"))
+
+
 def metrics_by_season(spark: SparkSession, root: str, test_year_start: int | None = None
                       ) -> DataFrame:
     """Hold-out accuracy and ROC-AUC of the trained model per test season."""
-    loaded = ensure_bundle(spark, root, test_year_start=test_year_start)
-    split = splits.chronological_split(loaded.features, test_year_start)
-    test = split.where(F.col("split") == "test")
-    scored = model.score(loaded.model, test.select(*_columns_for_scoring("winner")))
+    scored = model.score(*hold_out_rows(spark, root, test_year_start))
     acc = scored.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n_test"), F.sum("winner").cast("long").alias("n_winners"),
         F.avg((metrics.predicted_class("win_prob") == F.col("winner")).cast("double"))
