@@ -9,8 +9,9 @@ Texts are equal when they are identical after lower-casing A-Z. Defined cases:
 
 * a null text counts as empty, and all empty texts are equal;
 * of equal texts the row with the largest id stays; a null id never wins over another id;
-* rows that repeat one id are one document delivered more than once: they count as rows of the
-  group and share its decision;
+* rows that repeat one id and text are one document delivered more than once: they count as rows of
+  the group and share its decision, and ``drop_exact_duplicates`` keeps one of them;
+* an id that stands for several texts is decided text by text;
 * an empty table gives an empty result; other columns of the input, whatever their names, are
   not read.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.key_filter import flag_members, key_filter
+from pitwall.llm.row_choice import take_rows
 from pitwall.llm.storage import read_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -30,6 +32,10 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(lower_ascii(text), 256)
+
+
 def _shared(df: DataFrame, key: str) -> DataFrame:
     """A filter over the values of ``key`` that more than one row has."""
     repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
@@ -50,7 +56,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     by_prefix = by_prefix.withColumn("prefix_key", F.when(F.col("same_length"), F.xxhash64(
         "n_bytes", lower_ascii(F.left("text", F.lit(prefix_chars))))))
     candidates = flag_members(by_prefix, "prefix_key", _shared(by_prefix, "prefix_key"), "candidate")
-    digest = F.sha2(lower_ascii(F.col("text")), 256)
+    digest = _digest(F.col("text"))
     hashed = stored(candidates.select(
         "doc_id", "n_bytes", "candidate",
         (digest if hash_all else F.when(F.col("candidate"), digest)).alias("text_sha256")),
@@ -73,9 +79,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another, kept document has."""
-    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts."""
+    decisions = exact_duplicates(docs).where("group_size > 1").groupBy(
+        "doc_id", F.col("text_sha256").alias("row_key")).agg(
+        F.max(F.col("kept").cast("int")).alias("copies"), F.count("*").alias("n_rows"))
+    return take_rows(docs, decisions, _digest(F.coalesce("text", F.lit(""))))
 
 
 def exact_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.row_choice import take_rows
 from pitwall.llm.storage import read_table, stored
 
 WEIGHTS = (3, 1, 2)
@@ -66,6 +67,10 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, budge
         "limit", F.coalesce(F.col("weight") * level["level"], F.col("limit"))).alias("target"))
 
 
+def _row_key(source_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(source_col), F.lit(0), F.col(text_col))
+
+
 def _copies(offset: Column) -> Column:
     """Whole numbers in the document's stretch of the prefix sum, moved by ``offset``."""
     end = F.col("place") * F.col("rate") + offset
@@ -74,11 +79,12 @@ def _copies(offset: Column) -> Column:
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
         weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET, seed: int = 7) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target, copies, taken."""
+    """One row per document: doc_id, source, size, source_size, target, copies, taken, row_key."""
     size_class = F.floor(F.log2(F.col("size") + 1) * SIZE_CLASSES).cast("int")
     sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _row_key(source_col, text_col).alias("row_key"))
         .withColumn("size_class", size_class)
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")),
         "mix-sizes")
@@ -100,7 +106,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     ranked = sized.withColumn("in_block", F.row_number().over(in_block))
     same_block = reduce(Column.__and__, (F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in block))
     placed = stored(ranked.alias("r").join(starts.alias("s"), same_block).select(
-        "r.doc_id", "r.source", "r.size", "s.source_size", "s.target", "s.rate",
+        "r.doc_id", "r.source", "r.size", "r.row_key", "s.source_size", "s.target", "s.rate",
         (F.col("start") + F.col("in_block")).alias("place")), "mix-places")
 
     offsets = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(UNIT)) for k in range(OFFSETS)]
@@ -111,16 +117,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
         for k, o in enumerate(offsets))))["offset"]
     chosen = misses.select("source", best.alias("offset"))
     return placed.alias("p").join(chosen.alias("c"), F.col("p.source").eqNullSafe(
-        F.col("c.source"))).select("doc_id", F.col("p.source").alias("source"), "size", "source_size",
-                                   "target", _copies(F.col("offset")).alias("copies")).withColumn(
-        "taken", F.col("size") * F.col("copies"))
+        F.col("c.source"))).withColumn("copies", _copies(F.col("offset"))).select(
+        "doc_id", "p.source", "size", "source_size", "target", "copies",
+        (F.col("size") * F.col("copies")).alias("taken"), "row_key")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as many times as it is taken."""
-    copies = mix(docs, **options).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))
-                                                  ).select(docs.columns)
+    decisions = mix(docs, **options).groupBy("doc_id", "row_key").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    return take_rows(docs, decisions, _row_key("source", "text"))
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ ones link. A shard above ``SHARD_ROWS`` is compared in blocks, as several tasks.
 
 Defined cases: a null text counts as empty; a text without words has fingerprint zero, which links
 like any other; a text with fewer words than a shingle is one shingle; a component is named by its
-smallest id, or null when all its ids are null; rows that repeat an id or a text share one
-fingerprint and one component; an empty table gives an empty result.
+smallest id, or null when all its ids are null; rows that repeat a text share one fingerprint and
+one component; an id that stands for several texts has a row, and a component, for each; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
+from pitwall.llm.row_choice import take_rows
 from pitwall.llm.storage import read_table, stored
 
 SAMPLE_ROWS = 1 << 14
@@ -55,14 +57,14 @@ def text_fingerprint(text: str | None, words_per_shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words_per_shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint): the 64 bits as a signed long."""
+    """(doc_id, fingerprint, text_key): the 64 bits as a signed long, and a hash of the exact text."""
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         found = np.fromiter((text_fingerprint(t, words_per_shingle) for t in texts), "<u8", len(texts))
         return pd.Series(found.view(np.int64))
 
     return docs.select(F.col(id_col).alias("doc_id"),
-                       fingerprint(text_col).alias("fingerprint"))
+                       fingerprint(text_col).alias("fingerprint"), F.xxhash64(text_col).alias("text_key"))
 
 
 def distance(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -174,7 +176,7 @@ def near_links(prints: DataFrame, max_bits: int, shard_rows: int = SHARD_ROWS) -
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits), component_id."""
+    """One row per document: doc_id, fingerprint (16 hex digits), component_id, text_key."""
     prints = stored(fingerprints(docs, id_col, text_col, words_per_shingle), "simhash-fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")),
                       "simhash-distinct")
@@ -183,14 +185,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = stored(distinct.join(labels, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")), "simhash-components")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id",
+        "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    dropped = near_duplicates(docs, words_per_shingle=words_per_shingle, max_bits=max_bits).where(
-        "doc_id != component_id").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each component: the one with the smallest id.
+
+    If that id stands for several different texts of the component, they all stay, and so do
+    different texts of a component without any id. Of rows that repeat id and text, one stays.
+    """
+    rows = near_duplicates(docs, words_per_shingle=words_per_shingle, max_bits=max_bits)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).cast("int")
+    decisions = rows.groupBy("doc_id", F.col("text_key").alias("row_key")).agg(
+        F.max(kept).alias("copies"), F.count("*").alias("n_rows"))
+    return take_rows(docs, decisions, F.xxhash64("text"))
 
 
 def simhash_report(spark: SparkSession, tables_dir: str) -> DataFrame:
