@@ -80,7 +80,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    decisions = exact_duplicates(docs).where("group_size > 1").groupBy(
+    copies = stored(exact_duplicates(docs).where("group_size > 1"), "exact-dedup-copies")
+    decisions = copies.groupBy(
         "doc_id", F.col("text_sha256").alias("row_key")).agg(
         F.max(F.col("kept").cast("int")).alias("copies"), F.count("*").alias("n_rows"))
     return take_rows(docs, decisions, _digest(F.coalesce("text", F.lit(""))))
