@@ -51,14 +51,37 @@ def test_upserts_in_any_order_equal_full_rebuild(spark, small_dir):
     expected = sorted(map(tuple, res.build_results(raw, t.raw_schedule()).collect()))
     slices = [raw.where(F.year("ingested_at") <= 2018), raw.where(F.year("ingested_at") > 2021),
               raw.where(F.year("ingested_at").between(2019, 2021))]
+    schedule = t.raw_schedule()
     for order in ([0, 1, 2], [2, 1, 0]):
-        path = _fresh("versions")
+        path = _fresh("results")
         for i in order:
-            assert batch.merge_batch(spark, path, slices[i], f"b{i}")
-        # Replaying an applied batch is skipped.
-        assert not batch.merge_batch(spark, path, slices[order[0]], f"b{order[0]}")
-        got = batch.results_from_versions(spark, path, t.raw_schedule())
-        assert sorted(map(tuple, got.collect())) == expected
+            # The job stopped between its two commits before: running the batch again finishes it.
+            if i == 1:
+                batch.merge_batch(spark, f"{path}/versions", slices[i], f"b{i}")
+            assert batch.upsert_results(spark, path, slices[i], schedule, f"b{i}")
+        assert not batch.upsert_results(spark, path, slices[order[0]], schedule, f"b{order[0]}")
+        assert sorted(map(tuple, batch.read_results(spark, path).collect())) == expected
+
+
+def test_late_and_withdrawn_results_rewrite_one_partition(spark, small_dir):
+    t = Tables(spark, small_dir)
+    raw, schedule, path = t.results().where("Year >= 2023"), t.raw_schedule(), _fresh("results")
+    batch.upsert_results(spark, path, raw, schedule, "initial")
+    before = batch.read_results(spark, path).collect()
+    row = min(before, key=lambda r: (r["Year"], r["series_id"], r["Round"], r["driver_id"]))
+    entrant = raw.where((F.col("series_id") == row["series_id"]) & (F.col("Year") == row["Year"]) & (
+        F.col("Round") == row["Round"]) & (F.col("DriverId") == row["driver_id"])).limit(1)
+
+    def landed(position, days):
+        return entrant.withColumn("Position", F.lit(position).cast("double")).withColumn(
+            "ingested_at", F.lit(row["ingested_at"]) + F.make_dt_interval(F.lit(days)))
+
+    batch.upsert_results(spark, path, landed(None, 9), schedule, "withdrawn")
+    batch.upsert_results(spark, path, landed(1.0, 5), schedule, "late, but older than the withdrawal")
+    after = batch.read_results(spark, path).collect()
+    assert len(after) == len(before) - 1 and set(before) - set(after) == {row}
+    rewritten = batch.results_table(spark, path).commits().where("batch = 'withdrawn' and Year is not null")
+    assert [r["Year"] for r in rewritten.collect()] == [row["Year"]]
 
 
 def test_classified_row_without_grid_fails(spark, odd_dir):
