@@ -2,8 +2,8 @@
 
 A number is split in two halves, and a keyed hash of one half is added to the other in turn, modulo
 the number of values the half can take: a Feistel network. That permutes all numbers of one format.
-A value always gets the same pseudonym under one key, so it stays linked across documents, and no
-two values share one. Without the key the permutation can't be undone.
+A value of one kind always gets the same pseudonym under one key, so it stays linked across
+documents, and no two values share one. Without the key the permutation can't be undone.
 
 ==============  =============================================  ====================================
 kind            found when                                      pseudonym
@@ -14,8 +14,9 @@ IPv4 address    four numbers up to 255                          another address
 date            a real day from 1800 to 2199, year first or     another day in the same notation
                 last
 e-mail address  name@host.domain                                keyed name at mail.invalid
-credential      a quoted value assigned to token, secret,       keyed hexadecimal text of the same
-                password or api key                             length, up to 64 characters
+credential      a quoted value without spaces, of 8 or more     keyed hexadecimal text of the same
+                characters, assigned to token, secret,          length
+                password or api key in any case
 ==============  =============================================  ====================================
 
 Everything else in a text stays as it is. Defined cases: a null text stays null; a value that isn't
@@ -35,7 +36,8 @@ FIRST_DAY, DAYS = "1800-01-01", (189, 773)  # 189 x 773 days are 400 years, the
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "credential": r"""(?<=(?:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}["'])[^"'\s]{8,64}(?=["'])""",
+    # The opening quote belongs to the match: it tells a credential of digits from other numbers.
+    "credential": r"""["'](?<=(?i:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}["'])[^"'\s]{8,}+(?=["'])""",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\1\d{4})(?![./-]?\w)",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
@@ -134,6 +136,15 @@ def _date(value: Column, key: str) -> Column:
         F.replace(day_first, F.lit("-"), mark))).otherwise(value)
 
 
+def _credential(value: Column, key: str) -> Column:
+    """The opening quote, and as many hexadecimal digits as characters follow it."""
+    secret = F.substring(value, F.lit(2), F.length(value))
+    blocks = F.sequence(F.lit(0), F.floor((F.length(value) - 2) / 64).cast("int"))
+    made = F.transform(F.array(_keyed(key, F.lit("credential"), secret)), lambda first: F.array_join(F.transform(
+        blocks, lambda i: F.when(i == 0, first).otherwise(_keyed(key, F.lit("credential"), first, i))), ""))[0]
+    return F.concat(F.left(value, F.lit(1)), F.left(made, F.length(value) - 1))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by ``PATTERNS``; an invalid value comes back unchanged."""
     name = F.concat(F.lit("p"), F.left(_keyed(key, F.lit("email"), F.lower(value)), F.lit(16)), F.lit("@mail.invalid"))
@@ -142,7 +153,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\2\d{4})$"), _date(value, key))
             .when(value.rlike(r"^\d([ -]?\d){12,18}$"), _card(value, key))
             .when(value.rlike(r"^[+( .\d-]+\)?[ .\d-]+$"), _phone(value, key))
-            .otherwise(F.left(_keyed(key, F.lit("credential"), value), F.length(value))))
+            .otherwise(_credential(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

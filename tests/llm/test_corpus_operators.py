@@ -134,6 +134,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(a != b for a, b in zip(out[:len(values)], other))
 
 
+def test_credentials_of_any_case_and_length(spark):
+    # All values are made up for this test.
+    secrets = ["0123456789abcdef", "k" * 64, "k" * 65, "Zx9." * 75, "1234567890123456", "2023-02-30", "ab@cd.example!rest"]
+    names = ["TOKEN", "Secret", "passWord", "API_KEY", "api-key", "ApiKey", "token"]
+    texts = [f'{name} = "{secret}";' for name, secret in zip(names, secrets)] + ['TOKEN = "short"', 'tokens "0123456789"']
+    docs = spark.createDataFrame([(i, t, "", "", "", "") for i, t in enumerate(texts)], DOCS)
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    for name, secret, row in zip(names, secrets, rows):
+        assert re.fullmatch(rf'{name} = "[0-9a-f]{{{len(secret)}}}";', row["text"]) and secret not in row["text"]
+        assert row["n_replaced"] == 1
+    assert [r["text"] for r in rows[len(names):]] == texts[len(names):]
+    long = rows[3]["text"].split('"')[1]
+    assert len({long[i:i + 64] for i in range(0, 300, 64)}) == 5
+
+
 def test_digit_permutation_is_one_to_one(spark):
     digits = F.lpad(F.col("id").cast("string"), 3, "0")
     made = spark.range(1000).select(pseudonyms.permute_digits("key", "t", digits).alias("d"))
