@@ -19,6 +19,10 @@ credential      a quoted value without spaces, of 8 or more     keyed hexadecima
                 password or api key in any case
 ==============  =============================================  ====================================
 
+A date with the year last is read as day, month, year, and as month, day, year where only that is a
+day. The day of such a month-first date is above 12, and so is its pseudonym's: it can't be taken for
+a day-first one.
+
 Everything else in a text stays as it is. Defined cases: a null text stays null; a value that isn't
 valid for its kind stays; an empty table gives an empty result; repeated rows are treated alike.
 """
@@ -33,14 +37,15 @@ from pitwall.llm.storage import read_table
 ROUNDS = 8
 KEY_SETTING = "spark.pitwall.pseudonymKey"
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)  # 189 x 773 days are 400 years, the calendar's period
+MONTHS, LATE_DAYS = 4800, (9, 9833)  # the months of 400 years, and 9 x 9833 days after a 12th in them
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     # The opening quote belongs to the match: it tells a credential of digits from other numbers.
     "credential": r"""["'](?<=(?i:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}["'])[^"'\s]{8,}+(?=["'])""",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\1\d{4})(?![./-]?\w)",
-    "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
+    "date": r"(?<![\w./-])(?:\d{4}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{4})(?![./-]?\w)",
+    "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "phone": r"(?<![\w+.-])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
              r"|\+\d{1,3}[ .-]?\(?\d{1,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\w)",
 }
@@ -122,18 +127,52 @@ def _ip(value: Column, key: str) -> Column:
         ".", *(x.cast("string") for half in (p["left"], p["right"]) for x in (F.shiftright(half, 8), half % 256))))[0]
 
 
+def _day(number: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+
+
+def _any_day(day: Column, key: str) -> Column:
+    """Another day for a date from 1800 to 2199, else null."""
+    number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+    pair = permute(key, "date", (number / DAYS[1]).cast("int"), number % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]))
+    made = F.transform(F.array(pair), lambda p: _day(p["left"] * DAYS[1] + p["right"]))[0]
+    return F.when(number.between(0, DAYS[0] * DAYS[1] - 1), made)
+
+
+def _late_day(day: Column, key: str) -> Column:
+    """Another day after a 12th for such a date from 1800 to 2199, else null."""
+    first, total = F.lit(FIRST_DAY).cast("date"), LATE_DAYS[0] * LATE_DAYS[1]
+
+    def before(month: Column) -> Column:
+        """How many late days lie before a month, numbered from that of ``FIRST_DAY``."""
+        return F.datediff(F.add_months(first, month), first) - 12 * month
+
+    def late(number: Column) -> Column:
+        near = F.floor(number * MONTHS / total).cast("int")  # at most one month off
+        month = F.array_max(F.filter(F.sequence(near - 1, near + 1), lambda m: before(m) <= number))
+        return _day(number + 12 * (month + 1))
+
+    month = 12 * (F.year(day) - int(FIRST_DAY[:4])) + F.month(day) - 1
+    number = F.datediff(day, first) - 12 * (month + 1)
+    pair = permute(key, "late date", (number / LATE_DAYS[1]).cast("int"), number % LATE_DAYS[1],
+                   F.lit(LATE_DAYS[0]), F.lit(LATE_DAYS[1]))
+    made = F.transform(F.array(pair), lambda p: late((p["left"] * LATE_DAYS[1] + p["right"]).cast("int")))[0]
+    return F.when(month.between(0, MONTHS - 1), made)
+
+
 def _date(value: Column, key: str) -> Column:
-    year_first = value.rlike(r"^\d{4}")
-    part = F.split(value, r"\D")
-    iso = F.when(year_first, value).otherwise(F.concat_ws("-", part[2], F.lpad(part[1], 2, "0"), F.lpad(part[0], 2, "0")))
-    day = F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    pair = permute(key, "date", (day / DAYS[1]).cast("int"), day % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]))
-    mark = F.regexp_extract(value, r"\D", 0)
-    made = F.transform(F.array(pair), lambda p: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (p["left"] * DAYS[1] + p["right"]).cast("int")))[0]
-    day_first = F.concat_ws("-", F.date_format(made, "dd"), F.date_format(made, "MM"), F.date_format(made, "yyyy"))
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.when(year_first, made.cast("string")).otherwise(
-        F.replace(day_first, F.lit("-"), mark))).otherwise(value)
+    part, mark = F.split(value, r"\D"), F.regexp_extract(value, r"\D", 0)
+
+    def read(year: int, month: int, day: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", part[year], F.lpad(part[month], 2, "0"), F.lpad(part[day], 2, "0")),
+                             "yyyy-MM-dd")
+
+    def written(day: Column, order: str) -> Column:
+        return F.coalesce(F.replace(F.date_format(day, order), F.lit("-"), mark), value)
+
+    return (F.when(value.rlike(r"^\d{4}"), written(_any_day(read(0, 1, 2), key), "yyyy-MM-dd"))
+            .when(read(2, 1, 0).isNotNull(), written(_any_day(read(2, 1, 0), key), "dd-MM-yyyy"))
+            .otherwise(written(_late_day(read(2, 0, 1), key), "MM-dd-yyyy")))
 
 
 def _credential(value: Column, key: str) -> Column:
@@ -150,7 +189,7 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.concat(F.lit("p"), F.left(_keyed(key, F.lit("email"), F.lower(value)), F.lit(16)), F.lit("@mail.invalid"))
     return (F.when(value.contains("@") & value.rlike(f"^{PATTERNS['email']}$"), name)
             .when(value.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), _ip(value, key))
-            .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\2\d{4})$"), _date(value, key))
+            .when(value.rlike(r"^(\d{4}([./-])\d\d?\2\d\d?|\d\d?([./-])\d\d?\3\d{4})$"), _date(value, key))
             .when(value.rlike(r"^\d([ -]?\d){12,18}$"), _card(value, key))
             .when(value.rlike(r"^[+( .\d-]+\)?[ .\d-]+$"), _phone(value, key))
             .otherwise(_credential(value, key)))

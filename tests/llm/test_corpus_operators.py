@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -149,6 +150,26 @@ def test_credentials_of_any_case_and_length(spark):
     assert len({long[i:i + 64] for i in range(0, 300, 64)}) == 5
 
 
+def test_dates_in_every_notation(spark):
+    values = ["12/25/2023", "02-29-2024", "2023/12/25", "2023.12.25", "2023/1/5", "25/12/2023", "2023-12-25"]
+    orders = ["%m/%d/%Y", "%m-%d-%Y", "%Y/%m/%d", "%Y.%m.%d", "%Y/%m/%d", "%d/%m/%Y", "%Y-%m-%d"]
+    kept = ["02/30/2023", "13/13/2023", "02-29-2023", "2023/13/01", "2023/12.25", "12/25/1799", "12/25/2200"]
+    docs = spark.createDataFrame([(i, f"on {v}.", "", "", "", "") for i, v in enumerate(values + kept)], DOCS)
+    out = [r["text"][3:-1] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert out[len(values):] == kept
+    for value, made, order in zip(values, out, orders):
+        assert made != value and 1800 <= datetime.strptime(made, order).year < 2200
+
+
+def test_month_first_dates_are_permuted_among_themselves(spark):
+    days = spark.sql("select explode(sequence(date'1800-01-01', date'2199-12-31')) as day").where("day(day) > 12")
+    value = F.date_format("day", "MM/dd/yyyy")
+    made = F.to_date(pseudonyms.pseudonym(value, "key"), "MM/dd/yyyy")
+    row = days.repartition(8).select(made.alias("made")).agg(
+        F.count("*"), F.count_distinct("made"), F.min(F.day("made")), F.min(F.year("made")), F.max(F.year("made"))).first()
+    assert tuple(row) == (88497, 88497, 13, 1800, 2199)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     digits = F.lpad(F.col("id").cast("string"), 3, "0")
     made = spark.range(1000).select(pseudonyms.permute_digits("key", "t", digits).alias("d"))
