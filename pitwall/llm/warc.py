@@ -10,8 +10,8 @@ keeps a file small enough for that.
 
 Defined cases: a null payload counts as empty; a payload under ``REVISIT_BYTES`` is always written in
 full; a page without an id never becomes a revisit; of equal payloads the smallest id is the
-response; a null URL is left out, and line ends inside a URL are dropped; rows that repeat are
-captures of their own; a request or metadata record without a response gives no capture; an empty
+response; a null URL is left out, and line ends inside a URL are dropped; rows that repeat, or only
+share an id, are captures of their own; a request or metadata record without a response gives no capture; an empty
 table gives an archive without records.
 """
 
@@ -48,10 +48,21 @@ def _record(kind: str, block: Column, *headers: tuple[str, Column | str]) -> Col
                     _header("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
 
 
+def _record_id(kind: str) -> Column:
+    return F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
+                    F.lit(f":{kind}"), "version", F.lit(">"))
+
+
+def _with_version(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``pages`` with ``version``, which tells pages apart that share an id or have none; else it is empty."""
+    own = F.concat(F.lit(":"), F.sha2(F.concat_ws(" ", "payload_digest", "url"), 256))
+    return flag_members(pages, "page_id", repeated, "_repeated").withColumn(
+        "version", F.when(F.col("_repeated") | F.col("page_id").isNull(), own).otherwise("")).drop("_repeated")
+
+
 def _capture(kind: str, payload: Column) -> Column:
     """The three records of each page as an array of texts."""
-    name = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("none-"), "payload_digest"))
-    record_id = F.concat(F.lit("<urn:page:"), name, F.lit(f":{kind}>"))
+    record_id = _record_id(kind)
     url = F.regexp_replace("url", r"[\r\n]", "")
     about = [("WARC-Date", F.date_format("fetched", "yyyy-MM-dd'T'HH:mm:ss'Z'")), ("WARC-Target-URI", url)]
     path = F.coalesce(F.regexp_extract(url, r"^[a-zA-Z]+://[^/?#]*([^#]*)", 1), F.lit(""))
@@ -60,15 +71,14 @@ def _capture(kind: str, payload: Column) -> Column:
     response = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _header("Content-Type", "text/html; charset=utf-8"),
                         _header("Content-Length", F.col("payload_bytes")), F.lit("\r\n"), payload)
     fields = F.concat(_header("page-id", F.col("page_id")), _header("payload-length", F.col("payload_bytes")))
-    source = F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(":response>"))
     return F.array(
-        _record("request", request, ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), name, F.lit(":request>"))),
+        _record("request", request, ("WARC-Record-ID", _record_id("request")),
                 ("WARC-Concurrent-To", record_id), *about, ("Content-Type", "application/http;msgtype=request")),
         _record(kind, response, ("WARC-Record-ID", record_id), *about,
                 ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "payload_digest")),
-                ("WARC-Refers-To", source), ("WARC-Profile", F.lit(PROFILE if kind == "revisit" else None)),
+                ("WARC-Refers-To", F.col("refers_to")), ("WARC-Profile", F.lit(PROFILE if kind == "revisit" else None)),
                 ("Content-Type", "application/http;msgtype=response")),
-        _record("metadata", fields, ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), name, F.lit(":metadata>"))),
+        _record("metadata", fields, ("WARC-Record-ID", _record_id("metadata")),
                 ("WARC-Concurrent-To", record_id), *about, ("Content-Type", "application/warc-fields")))
 
 
@@ -79,17 +89,23 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                          F.coalesce(F.col(payload_col), F.lit("")).alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), F.current_timestamp().alias("fetched"))
-    narrow = stored(pages.drop("payload"), "warc-digests")
+    digests = stored(pages.drop("payload"), "warc-digests")
+    ids = digests.where("page_id is not null").groupBy("page_id").count().where("count > 1")
+    repeated = stored(key_filter(ids, "page_id"), "warc-repeated-ids")
+    pages, narrow = _with_version(pages, repeated), _with_version(digests, repeated)
     # Grouping by length as well gives the join an exchange of its own, which can split a hot digest.
-    first = narrow.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest", "payload_bytes").agg(
-        F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("payload_bytes", "n")
-    revisits = stored(narrow.join(first, "payload_digest").where("page_id != refers_to"), "warc-revisits")
+    first = narrow.where((F.col("payload_bytes") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy(
+        "payload_digest", "payload_bytes").agg(F.min(F.struct("page_id", "version")).alias("first"), F.count("*").alias("n")
+                                               ).where("n > 1").select("payload_digest", "first.*").select(
+        "payload_digest", F.col("page_id").alias("first_id"), _record_id("response").alias("refers_to"))
+    revisits = stored(narrow.join(first, "payload_digest").where("page_id != first_id"), "warc-revisits")
 
     # Payloads stay where they are read; only pages that the filter can't rule out are joined.
     marked = flag_members(pages, "page_id", key_filter(revisits, "page_id"), "maybe")
+    same = ["page_id", "payload_digest"]
     full = marked.where("not maybe").unionByName(
-        marked.where("maybe").join(revisits.select("page_id").distinct(), "page_id", "left_anti")
-    ).withColumn("refers_to", F.lit(None).cast("long"))
+        marked.where("maybe").join(revisits.select(same).distinct(), same, "left_anti")
+    ).withColumn("refers_to", F.lit(None).cast("string"))
     records = full.select(F.explode(_capture("response", F.col("payload"))).alias("value")).unionByName(
         revisits.select(F.explode(_capture("revisit", F.lit(""))).alias("value")))
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option(

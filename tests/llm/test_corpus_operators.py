@@ -238,3 +238,22 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(row["response"]["payload"]).decode() == ("" if page_id == 3 else html or "")
         assert row["target_uri"] == (url and url.replace("\r\n", "")) and row["request"] is not None
     assert found["3"]["response"]["refers_to"] == "<urn:page:1:response>"
+
+
+def test_pages_that_share_an_id_are_all_archived(spark, tmp_path):
+    same, other = "<p>same</p>" * 20, "<p>other</p>" * 20
+    pages = [(1, "http://a.example/", same), (2, "http://b.example/", same), (2, "http://c.example/", other),
+             (2, "http://d.example/", "short"), (3, "http://e.example/", other), (None, "http://f.example/", "short"),
+             (None, "http://g.example/", "short")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_archives(table, str(tmp_path / "archive"))
+    records = warc.read_records(spark, str(tmp_path / "archive")).cache()
+    captures = {r["target_uri"]: r for r in warc.assemble_captures(records).collect()}
+    assert records.select("record_id").distinct().count() == records.count() == 3 * len(pages)
+    for page_id, url, html in pages:
+        row, fields = captures[url], captures[url]["metadata"]["fields"]
+        assert row["response"]["payload_digest"] == f"sha256:{hashlib.sha256(html.encode()).hexdigest()}"
+        assert fields["payload-length"] == str(len(html)) and fields.get("page-id") == (page_id and str(page_id))
+    kinds = {url[7]: row["response"]["kind"] for url, row in captures.items()}
+    assert kinds == {**dict.fromkeys("acdfg", "response"), "b": "revisit", "e": "revisit"}
+    assert captures["http://e.example/"]["response"]["refers_to"] == captures["http://c.example/"]["record_id"]
