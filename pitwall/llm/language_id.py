@@ -218,8 +218,14 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """``docs`` without the documents whose language can't be told."""
-    told = predict(docs, fit(docs))
+    """``docs`` without the documents whose language can't be told.
+
+    Without labelled rows to learn from, every document that has a letter is kept.
+    """
+    model = fit(docs)
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
+    told = predict(docs, model)
     return told.where((F.col("_language.lang") != "und") & (F.col("_language.score") >= min_score)
                       ).select(docs.columns)
 

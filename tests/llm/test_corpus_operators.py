@@ -69,6 +69,11 @@ def test_language_id_on_held_out_documents(spark):
     assert language_id.keep_identified(table).columns == table.columns
 
 
+def test_documents_stay_when_none_has_a_language(spark):
+    docs = spark.createDataFrame([(i, t, None, "s", "", "") for i, t in enumerate(["one", "zwei", "12 %%", "", None])], DOCS)
+    assert sorted(r["doc_id"] for r in language_id.keep_identified(docs).collect()) == [0, 1]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     model = language_id.ByteTagger(["a", "b"], *(language_id.Direction.new(rng, 2, 3) for _ in range(2)))
