@@ -5,6 +5,7 @@ leaf it descends to. A query visits leaves best bin first: a priority queue hold
 yet taken, and the one whose centre has the largest inner product comes next. How many leaves to
 visit is calibrated: for ``CALIBRATION_QUERIES`` queries the true neighbours are found among all
 vectors, and visits are widened until ``TARGET_RECALL`` of those neighbours are in visited leaves.
+A query whose leaves hold too few vectors goes on to further ones.
 
 Leaves are searched as tasks of bounded size: a leaf with many vectors or many queries is split in
 blocks on both sides, and every pair of blocks is searched.
@@ -140,6 +141,20 @@ def calibrate(tree: Node, placed: DataFrame, queries: DataFrame, k: int, target:
     return int(visits[int(np.ceil(target * len(visits))) - 1]) if len(visits) else 1
 
 
+def leaves_to_visit(tree: Node, query: np.ndarray, visits: int, ids: dict[int, int], k: int) -> list[int]:
+    """The ``visits`` best leaves, and more until they hold ``k`` candidates.
+
+    ``ids`` has the number of ids in each leaf; one of them may be the query's own.
+    """
+    leaves, others = [], 0
+    for leaf in tree.best_first(query):
+        if len(leaves) >= visits and others >= k:
+            break
+        leaves.append(leaf)
+        others += max(0, ids.get(leaf, 0) - 1)
+    return leaves
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
            vector_col: str = "embedding", target: float = TARGET_RECALL) -> DataFrame:
     """The ``k`` nearest found for each query row: query_id, rank, vec_id, score.
@@ -163,11 +178,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     placed = stored(usable.mapInPandas(place, f"vec_id long, vector {kind}, leaf long"), "vector-leaves")
     queries = placed.where(is_query).select("vec_id", "vector")
     visits = calibrate(tree, placed, queries, k, target)
+    ids = dict(placed.groupBy("leaf").agg(F.count_distinct("vec_id")).collect())  # at most SAMPLE_ROWS leaves
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query in batch.itertuples(index=False):
-                leaves = [leaf for leaf, _ in zip(tree.best_first(np.asarray(query.vector, float)), range(visits))]
+                leaves = leaves_to_visit(tree, np.asarray(query.vector, float), visits, ids, k)
                 yield pd.DataFrame({"vec_id": query.vec_id, "vector": [query.vector] * len(leaves), "leaf": leaves})
 
     visiting = stored(queries.mapInPandas(route, f"vec_id long, vector {kind}, leaf long"), "vector-visits")

@@ -226,6 +226,15 @@ def test_vector_search_recall_and_ties(spark):
     assert vector_search.search(table.limit(3), F.col("vec_id") == 0).count() == 2
 
 
+def test_vectors_of_a_small_far_cluster_find_enough_neighbours(spark):
+    rng = np.random.default_rng(9)
+    centres = np.repeat([np.eye(8)[0], -np.eye(8)[0], 50 * np.eye(8)[1]], [1000, 1000, 6], axis=0)
+    vectors = (centres + rng.normal(size=centres.shape) * 0.1).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = vector_search.search(table, F.col("vec_id") % 100 >= 0, k=20, target=0.3).groupBy("query_id").count()
+    assert {r["count"] for r in found.collect()} == {20} and found.count() == len(vectors)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>größe</p>\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 20  # a payload that looks like records
     pages = [(3, "http://a.example/x?q=1#f", long), (1, "http://b.example", long), (2, None, None), (4, "bad\r\nurl", "short"),
