@@ -90,23 +90,27 @@ def stretches_of(text: bytes, length: int) -> Iterator[tuple[int, int, int, int,
 
 
 def stretches(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, key, digest, first, n, periodic) of all documents."""
+    """(doc_id, unnamed, key, digest, first, n, periodic) of all documents.
+
+    ``unnamed`` is a hash of the text of a document without an id, else null.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, owners = batch.column(0), [], []
-            for at, text in enumerate(batch.column(1)):
+            ids, unnamed, rows, owners = batch.column(0), batch.column(1), [], []
+            for at, text in enumerate(batch.column(2)):
                 before = len(rows)
                 rows.extend(stretches_of((text.as_py() or "").encode("utf-8", "surrogatepass"), length))
                 owners.append(np.full(len(rows) - before, at))
                 if len(rows) > 200_000 or at == len(ids) - 1:
-                    table = np.array(rows, np.int64).reshape(-1, 5).T
+                    table, owner = np.array(rows, np.int64).reshape(-1, 5).T, pa.array(np.concatenate(owners))
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(np.concatenate(owners))), *(pa.array(c) for c in table)],
-                        ["doc_id", "key", "digest", "first", "n", "periodic"])
+                        [ids.take(owner), unnamed.take(owner), *(pa.array(c) for c in table)],
+                        ["doc_id", "unnamed", "key", "digest", "first", "n", "periodic"])
                     rows, owners = [], []
 
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, key long, digest long, first long, n long, periodic long")
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")
+    return docs.select("doc_id", unnamed, "text").mapInArrow(
+        cut, "doc_id long, unnamed long, key long, digest long, first long, n long, periodic long")
 
 
 def suffix_order(text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
@@ -189,7 +193,7 @@ def _index_ranges(length: int):
         found = []
         for doc_id, first, once, windows in zip(group["doc_id"], group["first"], group["once"],
                                                 repeated_windows(group["raw"].tolist(), length)):
-            if once:  # the windows of a stretch that occurs twice are known already
+            if once:  # else its windows are known already, or its document has no id
                 found += [(doc_id, first + a, first + b) for a, b in zip(*runs(windows))]
         return pd.DataFrame(found, columns=["doc_id", "start", "stop"], dtype="int64")
     return ranges
@@ -219,24 +223,30 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, hot_key_bytes: int =
     shared = stored(every.join(keys, "key"), "suffix-shared")
     # Grouping by key as well gives the join an exchange of its own, which can split a hot digest.
     copies = shared.groupBy("digest", "key").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("at"),
+        F.count("*").alias("copies"), F.min(F.struct("unnamed", "doc_id", "first")).alias("at"),
         F.first("n").alias("n"), F.first(F.expr("differ or own")).alias("mixed"))
     copies = stored(copies, "suffix-copies")
     whole = shared.join(copies.where("copies > 1").select("digest", F.col("key").alias("same_key")),
-                        "digest").where("key = same_key").select(
+                        "digest").where("key = same_key and doc_id is not null").select(
         "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("stop"))
 
-    # One text per distinct stretch, taken from the document that holds it.
+    # One text per distinct stretch, taken from a document that holds it, with an id if there is one.
     size = F.col("n") + length - 1
     mixed = copies.where("mixed")
     open_keys = mixed.groupBy("key").agg(F.sum(size).alias("bytes"), F.min("copies").alias("fewest")
                                          ).where("fewest = 1").select("key", "bytes")
     wanted = mixed.join(open_keys, "key").select(
-        "at.doc_id", F.struct("key", "bytes", F.col("at.first").alias("first"), size.cast("int").alias("size"),
-                              (F.col("copies") == 1).alias("once")).alias("cut"))
-    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list("cut").alias("cuts")), "suffix-wanted")
+        "at.doc_id", "at.unnamed", F.struct("key", "bytes", F.col("at.first").alias("first"), size.cast("int").alias("size"),
+                              ((F.col("copies") == 1) & F.col("at.doc_id").isNotNull()).alias("once")).alias("cut"))
+    wanted = stored(wanted.groupBy("doc_id", "unnamed").agg(F.collect_list("cut").alias("cuts")), "suffix-wanted")
     raw = F.encode("text", "UTF-8")
-    taken = _with_any(docs, wanted).join(wanted, "doc_id").select("doc_id", F.explode(F.transform(
+    named = wanted.where("doc_id is not null").drop("unnamed")
+    others = wanted.where("unnamed is not null").drop("doc_id")
+    nameless = _with_any(docs.where("doc_id is null").select(F.xxhash64("text").alias("unnamed"), "text"), others,
+                         key="unnamed").dropDuplicates(["unnamed"]).join(others, "unnamed")
+    holders = _with_any(docs, named).join(named, "doc_id").select("doc_id", "text", "cuts").unionByName(
+        nameless.select(F.lit(0).cast("long").alias("doc_id"), "text", "cuts"))  # never cut, so any id will do
+    taken = holders.select("doc_id", F.explode(F.transform(
         "cuts", lambda c: F.struct(c["key"].alias("key"), c["bytes"].alias("bytes"), c["first"].alias("first"),
                                    c["once"].alias("once"), F.substring(
             raw, (c["first"] + 1).cast("int"), c["size"]).alias("raw")))).alias("c")).select("doc_id", "c.*")
@@ -256,9 +266,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, hot_key_bytes: int =
     return whole.unionByName(indexed).unionByName(counted)
 
 
-def _with_any(docs: DataFrame, ids: DataFrame, flag: bool = True) -> DataFrame:
+def _with_any(docs: DataFrame, ids: DataFrame, flag: bool = True, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that may be (or, without ``flag``, surely aren't) among ``ids``."""
-    marked = flag_members(docs, "doc_id", key_filter(ids, "doc_id"), "_any")
+    marked = flag_members(docs, key, key_filter(ids, key), "_any")
     return marked.where(F.col("_any") if flag else ~F.col("_any")).drop("_any")
 
 

@@ -127,5 +127,23 @@ def test_repeats_are_cut_as_by_brute_force(spark, hot_key_bytes):
     assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for _, r in sorted(rows.items())] == expected
 
 
+@pytest.mark.parametrize("hot_key_bytes", [0, suffix.HOT_KEY_BYTES])
+def test_documents_without_an_id_are_matched_against(spark, hot_key_bytes):
+    draw = random.Random(7)
+    words = ["".join(draw.choice("abcdefg") for _ in range(draw.randint(2, 9))) for _ in range(400)]
+    docs = []
+    for i in range(12):
+        passage = draw.choices(words, k=40)
+        for k, (start, stop) in enumerate([(0, 30), (5, 40), (5, 40)][:2 + i % 2]):
+            text = " ".join(draw.choices(words, k=30) + passage[start:stop] + draw.choices(words, k=30))
+            docs.append((None if k == i // 2 % 2 else 10 * i + k, text))
+    docs += [(None, docs[0][1])] * 2
+    found = suffix.cut_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 80, hot_key_bytes=hot_key_bytes).collect()
+    expected = cut_by_brute_force([text.encode() for _, text in docs], 80)
+    assert {r["doc_id"]: tuple(r)[1:] for r in found if r["doc_id"] is not None} == {
+        doc_id: row for (doc_id, _), row in zip(docs, expected) if doc_id is not None}
+    assert [r["n_removed"] for r in found if r["doc_id"] is None] == [0] * sum(doc_id is None for doc_id, _ in docs)
+
+
 def test_suffix_dedup_of_an_empty_table(spark):
     assert suffix.cut_repeats(table(spark, ["x"]).limit(0)).count() == 0
