@@ -173,15 +173,28 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         attached("metadata", "record_id", "fields"), "record_id", "left")
 
 
+def list_captures(records: DataFrame) -> DataFrame:
+    """One row per capture: page_id, payload_bytes, payload_digest, record_type, refers_to, target_uri.
+
+    Length and SHA-256 are those of the payload in the archive; a revisit has them from the response
+    it refers to, or null if that is missing. ``records`` is read four times.
+    """
+    measured = records.where("kind = 'response'").select(
+        F.col("record_id").alias("holder"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"))
+    # Stored, the figures have no partitioning, so that the join can split a response with many revisits.
+    figures = stored(measured.groupBy("holder").agg(
+        F.first("payload_bytes").alias("payload_bytes"), F.first("payload_digest").alias("payload_digest")), "warc-figures")
+    source = F.col("response.refers_to")
+    return assemble_captures(records).withColumn("holder", F.coalesce(source, "record_id")).join(
+        figures, "holder", "left").select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        F.col("response.kind").alias("record_type"),
+        F.regexp_extract(source, r"^<urn:page:(-?\d+):", 1).try_cast("long").alias("refers_to"), "target_uri")
+
+
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``pages`` as archives, read them back and list each capture's payload and record type."""
     path = new_run_path(spark, "warc-archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
-    captures = assemble_captures(stored(read_records(spark, path), "warc-records"))
-    about = F.col("metadata.fields")
-    return captures.select(
-        about["page-id"].cast("long").alias("page_id"), about["payload-length"].cast("long").alias("payload_bytes"),
-        F.regexp_replace("response.payload_digest", "^sha256:", "").alias("payload_digest"),
-        F.col("response.kind").alias("record_type"),
-        F.regexp_extract("response.refers_to", r"^<urn:page:(-?\d+):", 1).try_cast("long").alias("refers_to"),
-        "target_uri")
+    return list_captures(stored(read_records(spark, path), "warc-records"))

@@ -271,3 +271,19 @@ def test_pages_that_share_an_id_are_all_archived(spark, tmp_path):
     kinds = {url[7]: row["response"]["kind"] for url, row in captures.items()}
     assert kinds == {**dict.fromkeys("acdfg", "response"), "b": "revisit", "e": "revisit"}
     assert captures["http://e.example/"]["response"]["refers_to"] == captures["http://c.example/"]["record_id"]
+
+
+def test_capture_figures_come_from_the_archived_payload(spark, tmp_path):
+    page = "<p>größe</p>" * 20
+    table = spark.createDataFrame([(1, "a", page), (2, "b", page), (3, "c", "short")], "page_id long, url string, html string")
+    warc.write_archives(table, str(tmp_path / "archive"))
+    records = warc.read_records(spark, str(tmp_path / "archive")).cache()
+    # The payload is cut off on purpose, as in a damaged archive.
+    cut = records.withColumn("payload", F.when(F.col("kind") == "response", F.substring("payload", 1, 4)).otherwise(F.col("payload")))
+    for archive, size in ((records, None), (cut, 4)):
+        found = {r["page_id"]: r for r in warc.list_captures(archive).collect()}
+        for page_id, html in ((1, page), (2, page), (3, "short")):
+            left = html.encode()[:size]
+            assert found[page_id]["payload_bytes"] == len(left)
+            assert found[page_id]["payload_digest"] == hashlib.sha256(left).hexdigest()
+        assert [(found[i]["record_type"], found[i]["refers_to"]) for i in (1, 2)] == [("response", None), ("revisit", 1)]
