@@ -24,11 +24,15 @@ day. The day of such a month-first date is above 12, and so is its pseudonym's:
 a day-first one.
 
 Everything else in a text stays as it is. Defined cases: a null text stays null; a value that isn't
-valid for its kind stays; an empty table gives an empty result; repeated rows are treated alike.
+valid for its kind stays; texts may have any length; an input column ``n_replaced`` is replaced; an empty table
+gives an empty result; repeated rows are treated alike.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +44,8 @@ FIRST_DAY, DAYS = "1800-01-01", (189, 773)  # 189 x 773 days are 400 years, the
 MONTHS, LATE_DAYS = 4800, (9, 9833)  # the months of 400 years, and 9 x 9833 days after a 12th in them
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
-    "email": r"[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # A domain has at most 127 labels. The bound also keeps the matcher from recursing once per label.
+    "email": r"[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}",
     # The opening quote belongs to the match: it tells a credential of digits from other numbers.
     "credential": r"""["'](?<=(?i:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}["'])[^"'\s]{8,}+(?=["'])""",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
@@ -200,17 +205,20 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())  # the groups keep their numbers
     text = F.col(text_col)
     found = F.when(text.rlike(r"[\d@]|[=:]\s{0,3}[\"']"), F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0)))
-    marked = docs.withColumn("_found", found).withColumn("_made", F.transform("_found", lambda v: pseudonym(v, key)))
-    pieces = F.zip_with(F.split(text, pattern, -1), "_made", lambda gap, made: F.concat(gap, F.coalesce(made, F.lit(""))))
-    changed = F.size(F.filter(F.arrays_zip("_found", "_made"), lambda p: p["_found"] != p["_made"]))
-    return marked.withColumn("n_replaced", F.when(F.size("_found") > 0, changed).otherwise(0)).withColumn(
-        text_col, F.when(F.col("n_replaced") > 0, F.array_join(pieces, "")).otherwise(text)).drop("_found", "_made")
+    free = (name for name in map("found_{}".format, count()) if name not in docs.columns)
+    values, made = next(free), next(free)
+    marked = docs.withColumn(values, found).withColumn(made, F.transform(values, lambda v: pseudonym(v, key)))
+    pieces = F.zip_with(F.split(text, pattern, -1), made, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    changed = F.size(F.filter(F.zip_with(values, made, lambda old, new: old != new), lambda differs: differs))
+    return marked.withColumn("n_replaced", F.when(F.size(values) > 0, changed).otherwise(0)).withColumn(
+        text_col, F.when(F.col("n_replaced") > 0, F.array_join(pieces, "")).otherwise(text)).drop(values, made)
 
 
 def pseudonyms_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of ``documents`` with pseudonyms for personal data.
 
-    The key comes from the session setting ``spark.pitwall.pseudonymKey``.
+    The key comes from the session setting ``spark.pitwall.pseudonymKey``. Without one, each call draws a new
+    key and forgets it: values stay linked within the result, and nobody can undo the pseudonyms.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, "no key set"))
+    return pseudonymise(docs, spark.conf.get(KEY_SETTING, None) or token_hex(32))

@@ -7,7 +7,8 @@ forward states of the prefix it shares with the word before it, and only the res
 The state of a prefix is the last piece of its encoding. Among all pieces that could end there,
 exactly one goes with the state in front of it: the one that merging would leave apart from the
 piece before. That makes the forward pass give the same pieces as merging by score does, for every
-prefix at once. Words already encoded are remembered, up to ``WORDS_KNOWN`` per process.
+prefix at once. A process remembers words across tasks: up to ``WORDS_KNOWN`` of them, and of as many older
+ones those that keep coming.
 
 Each document is encoded where it is; nothing is shuffled. Defined cases: a null text has no
 pieces and decodes to an empty text; characters that no piece has become their UTF-8 bytes; the mark
@@ -20,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +33,7 @@ from pitwall.llm.storage import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-WORDS_KNOWN = 250_000
+WORDS_KNOWN = 400_000
 PAIRS_KNOWN = 250_000
 ROWS_AT_ONCE = 1024
 CHARS_AT_ONCE = 1 << 21
@@ -54,13 +56,14 @@ class PieceCodec:
         self.words = re.compile(f"{stop}|{MARK}*[^{MARK}{stop}]+|{MARK}+" if stop else
                                 f"{MARK}*[^{MARK}]+|{MARK}+")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.raw = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         for value, i in enumerate(byte_ids):
             self.raw[i] = bytes([value])
 
     def __reduce__(self):
-        return PieceCodec, (self.pieces, self.scores, self.special, self.byte_ids)
+        return shared_codec, (tuple(self.pieces), tuple(self.scores), frozenset(self.special), tuple(self.byte_ids))
 
     @classmethod
     def load(cls, path: str) -> PieceCodec:
@@ -131,11 +134,12 @@ class PieceCodec:
             group.append(self.split(text))
             chars += len(text or "")
             if chars >= CHARS_AT_ONCE or at == len(texts) - 1:
-                new = set(chain.from_iterable(group)) - self.known.keys()
+                words = set(chain.from_iterable(group))
+                new = [word for word in words if word not in self.known]
                 if len(self.known) + len(new) > WORDS_KNOWN:
-                    self.known.clear()
-                    new = set(chain.from_iterable(group))
-                self.learn(new)
+                    self.older, self.known, new = self.known, {}, words
+                self.known.update((word, self.older[word]) for word in new if word in self.older)
+                self.learn(word for word in new if word not in self.older)
                 for words in group:
                     yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
                 group, chars = [], 0
@@ -144,6 +148,13 @@ class PieceCodec:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def shared_codec(pieces: tuple[str, ...], scores: tuple[float, ...], special: frozenset[int],
+                 byte_ids: tuple[int, ...]) -> PieceCodec:
+    """The process's codec: what it has learned in one task serves the next."""
+    return PieceCodec(list(pieces), list(scores), set(special), list(byte_ids))
+
+
 def encode_documents(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, token_ids, n_tokens, decodes (whether decoding gives the text)."""

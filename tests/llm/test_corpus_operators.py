@@ -155,6 +155,17 @@ def test_credentials_of_any_case_and_length(spark):
     assert len({long[i:i + 64] for i in range(0, 300, 64)}) == 5
 
 
+def test_long_texts_and_any_column_names(spark):
+    # Made up for this test: patterns that go on for very long.
+    long = ["x@" + "ab." * 300_000 + "org", "1." * 500_000, "12-" * 300_000, "1 " * 500_000, '"' * 900_000,
+            "token = '" + "k" * 900_000, "a" * 900_000 + "@b.example", "+1 (" * 200_000, "ab@cd.example " * 1000]
+    docs = spark.createDataFrame([(i, t, "kept", "kept") for i, t in enumerate(long)], "doc_id long, text string, found_0 string, _found string")
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert all(r["found_0"] == r["_found"] == "kept" for r in rows)
+    assert rows[-1]["n_replaced"] == 1000 and "ab@cd" not in rows[-1]["text"]
+    assert [len(r["text"]) for r in rows[1:6]] == [len(t) for t in long[1:6]]
+
+
 def test_dates_in_every_notation(spark):
     values = ["12/25/2023", "02-29-2024", "2023/12/25", "2023.12.25", "2023/1/5", "25/12/2023", "2023-12-25"]
     orders = ["%m/%d/%Y", "%m-%d-%Y", "%Y/%m/%d", "%Y.%m.%d", "%Y/%m/%d", "%d/%m/%Y", "%Y-%m-%d"]

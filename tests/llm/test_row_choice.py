@@ -52,3 +52,28 @@ def test_rows_are_taken_as_often_as_decided(spark):
                                       "doc_id long, row_key string, copies long, n_rows long")
     assert contents(take_rows(docs, decisions, F.col("text"))) == {(1, "a"): 3, (1, "b"): 1, (None, "c"): 2}
     assert take_rows(docs.limit(0), decisions, F.col("text")).count() == 0
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 6}", "s") for i in range(12)], "doc_id long, text string, source string")
+    for name in ("_key", "_id", "id", "key", "row", "both", "row_hash", "decided", "n_rows", "_bucket", "_bitmap", "found_id"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    for stage in (drop_exact_duplicates, drop_near_duplicates, mixed_documents):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        for row in kept.collect():
+            assert all(row[name] == f"{name}{row['doc_id']}" for name in docs.columns[3:])
+
+
+def test_pipeline_from_documents_to_tokens(spark, tmp_path):
+    import corpus_pipeline
+
+    words = ["the", "river", "and", "over", "nation", "there", "which", "another", "word", "house", "under", "light"]
+    texts = [" ".join(words[(i * k + k) % 12] for k in range(1, 40)) + f" number {i} {i * i}" for i in range(60)]
+    rows = [(i, t, "en", f"s{i % 3}", len(t)) for i, t in enumerate(texts + texts[:20] + ["", "12 34"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert tokens and all(r["decodes"] and r["n_tokens"] > 0 for r in tokens)
+    ids = {r["doc_id"] for r in tokens}
+    assert ids <= set(range(20, 80))    # the later row of two equal texts stays, and texts without letters go
