@@ -1,12 +1,13 @@
 """The win classifier: category encoding, input assembly, boosted trees and scoring.
 
-The model takes six unscaled numeric inputs and three categories (driver, team, event name).
-Categories are learned from training rows in text order; a value never seen in training
-scores as all zeros.
+The model takes six unscaled numeric inputs and three categories (driver, team, event name). A
+category enters twice: as a one-hot block in text order, where a value never seen scores as all
+zeros, and as the value's win rate (see ``win_rates``).
 
-MLlib's tree learner visits every input of every row, so the trees are fitted on at most
-``max_fit_rows`` labelled rows: a seeded hash sample over the whole training split. Splits, metrics and
-scoring always cover all rows.
+MLlib's tree learner visits every input of every row, so the trees and one-hot blocks are fitted on at most
+``max_fit_rows`` labelled rows: a seeded hash sample over the whole training split. Win rates are counted over
+the whole split, so every driver with training rows has one. Splits, metrics and scoring always cover
+all rows.
 
 Trees: 100 rounds of depth-3 boosting with learning rate 0.1 and seed 42, log loss.
 """
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall import schemas
+from pitwall.config import ensure_checkpoint_dir
+from pitwall.operators.win_rates import RATE_INPUTS, CategoryRates, attach_earlier_rates, count_by_date
 from pitwall.operators.windows import ordered_frames
 
 # Labelled rows that the trees are fitted on.
@@ -86,8 +89,11 @@ def category_slots(train: DataFrame, rows: DataFrame, key: list[str]) -> DataFra
                          F.coalesce("width", F.lit(0)).alias("width"), F.col("slot").cast("int"))
 
 
-def fit_encoders(train: DataFrame) -> PipelineModel:
-    """Fit the category encoders and the input assembler on the training rows."""
+def fit_encoders(train: DataFrame, more_inputs: tuple[str, ...] = ()) -> PipelineModel:
+    """Fit the category encoders and the input assembler on the training rows.
+
+    ``more_inputs`` are numeric columns to put behind the one-hot blocks.
+    """
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"coalesce({c}, '{MISSING_CATEGORY}') AS {_filled(c)}" for c in schemas.CATEGORY_INPUTS)
         + " FROM __THIS__")
@@ -102,7 +108,7 @@ def fit_encoders(train: DataFrame) -> PipelineModel:
         inputCols=[_index(c) for c in schemas.CATEGORY_INPUTS],
         outputCols=[_onehot(c) for c in schemas.CATEGORY_INPUTS],
         dropLast=True, handleInvalid="error").fit(indexed))
-    inputs = [*schemas.NUMERIC_INPUTS, *[_onehot(c) for c in schemas.CATEGORY_INPUTS]]
+    inputs = [*schemas.NUMERIC_INPUTS, *[_onehot(c) for c in schemas.CATEGORY_INPUTS], *more_inputs]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error"))
     return PipelineModel(stages=stages)
 
@@ -128,11 +134,15 @@ def fit_sample(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
 
 def fit_gbt(train: DataFrame, params: TreeParams = TreeParams(), max_fit_rows: int = MAX_FIT_ROWS
             ) -> PipelineModel:
-    """Fit encoders and boosted trees on labelled training rows (label ``winner``)."""
-    train = model_inputs(train).select(*schemas.MODEL_INPUTS, LABEL)
-    train = fit_sample(train, max_fit_rows, params.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit encoders and boosted trees on labelled training rows (label ``winner``) with their ``Date``."""
+    train = model_inputs(train).select(*schemas.MODEL_INPUTS, "Date", LABEL)
+    ensure_checkpoint_dir(train.sparkSession)
+    counts = count_by_date(train, F.lit(True)).checkpoint()
+    rates = CategoryRates.of(counts)
+    train = attach_earlier_rates(fit_sample(train, max_fit_rows, params.seed), counts).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        prefix = fit_encoders(train)
+        prefix = fit_encoders(train, tuple(RATE_INPUTS.values()))
         prepared = prefix.transform(train).select("features", F.col(LABEL).cast("double").alias(LABEL))
         trees = GBTClassifier(
             labelCol=LABEL, featuresCol="features", maxIter=params.max_iter,
@@ -141,7 +151,7 @@ def fit_gbt(train: DataFrame, params: TreeParams = TreeParams(), max_fit_rows: i
             featureSubsetStrategy="all", minInstancesPerNode=1).fit(prepared)
     finally:
         train.unpersist()
-    return PipelineModel(stages=[*prefix.stages, trees])
+    return PipelineModel(stages=[rates, *prefix.stages, trees])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -16,16 +16,6 @@ from pitwall.functions.columns import event_date
 ENTRANT_KEY = [*schemas.RACE_KEY, "DriverId"]
 
 
-def union_results(*slices: DataFrame) -> DataFrame:
-    """Bag union of result slices aligned by column name; missing columns become NULL."""
-    if not slices:
-        raise ValueError("union_results needs at least one slice")
-    out = slices[0]
-    for part in slices[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def latest_versions(results: DataFrame, key: list[str] | None = None,
                     order: str = "ingested_at") -> DataFrame:
     """Keep the newest version (largest ``ingested_at``) of each key; copies count once.

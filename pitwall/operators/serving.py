@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.functions.columns import sprint_flag
 from pitwall.operators.results import latest_versions, scheduled_events
-from pitwall.operators.state import history_means, latest_driver_state, latest_team_state
+from pitwall.operators.state import ServingState, serving_state
 from pitwall.operators.windows import carry_last
 
 # Requests for seasons before this one, or for rounds below 1, are not served.
@@ -89,26 +89,34 @@ def impute_cold_start(rows: DataFrame, means: DataFrame, count_col: str | None =
     return out.drop("mean_finish", "mean_grid", "mean_points")
 
 
+def join_latest_form(rows: DataFrame, state: ServingState, count_col: str | None = None) -> DataFrame:
+    """Entrants with the latest form of their driver and team, cold starts imputed."""
+    known = join_team_state(join_driver_state(rows, state.drivers), state.teams)
+    return impute_cold_start(known, state.means, count_col)
+
+
 def with_latest_form(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Serving rows with the latest form of driver and team in ``features``, cold starts imputed."""
-    known = join_team_state(join_driver_state(rows, latest_driver_state(features)),
-                            latest_team_state(features))
-    return impute_cold_start(known, history_means(features)).select(*schemas.SERVING_COLUMNS)
+    return join_latest_form(rows, serving_state(features)).select(*schemas.SERVING_COLUMNS)
+
+
+def entrants(results: DataFrame, schedule: DataFrame, requests: DataFrame) -> DataFrame:
+    """The entrants of every servable requested race, before their form is known."""
+    targets = target_races(requests, schedule)
+    return serving_rows(scan_entries(results, targets), targets)
 
 
 def serving_features(results: DataFrame, schedule: DataFrame, requests: DataFrame,
                      features: DataFrame) -> DataFrame:
     """Model-ready rows for every servable requested race, cold starts imputed."""
-    targets = target_races(requests, schedule)
-    return with_latest_form(serving_rows(scan_entries(results, targets), targets), features)
+    return with_latest_form(entrants(results, schedule, requests), features)
 
 
-def cold_start_report(serving: DataFrame, features: DataFrame) -> DataFrame:
+def cold_start_report(rows: DataFrame, state: ServingState) -> DataFrame:
     """Per served race: entrants, rookies without driver state, entrants of unknown teams."""
-    drivers = latest_driver_state(features).select("driver_id", F.lit(1).alias("_known_driver"))
-    teams = latest_team_state(features).select("team", F.lit(1).alias("_known_team"))
-    rows = serving.select(*RACE, "driver_id", "team")
-    flagged = rows.join(drivers, "driver_id", "left").join(teams, "team", "left")
+    drivers = state.drivers.select("driver_id", F.lit(1).alias("_known_driver"))
+    teams = state.teams.select("team", F.lit(1).alias("_known_team"))
+    flagged = rows.select(*RACE, "driver_id", "team").join(drivers, "driver_id", "left").join(teams, "team", "left")
     return flagged.groupBy(*RACE).agg(
         F.count(F.lit(1)).alias("n_entrants"),
         F.count(F.when(F.col("_known_driver").isNull(), 1)).alias("n_rookies"),

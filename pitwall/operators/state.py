@@ -6,10 +6,13 @@ window, so Spark reduces each key on the map side and a huge key never lands in
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall import schemas
+from pitwall.config import ensure_checkpoint_dir
 from pitwall.operators.windows import DRIVER_KEY, DRIVER_ORDER, ordered_frames
 
 
@@ -49,6 +52,40 @@ def history_means(features: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ServingState:
+    """Driver form by driver_id, team form by team, and one row of history means."""
+    drivers: DataFrame
+    teams: DataFrame
+    means: DataFrame
+
+
+def serving_state(features: DataFrame) -> ServingState:
+    """Everything that serving needs to know of the history, from one pass over the feature table.
+
+    Drivers, teams and the whole table are grouping sets of one aggregation. Its result, one row
+    per driver and team, is checkpointed, so that no later join goes back to the features.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    race = ["Date", "series_id", "Round"]
+    grouped = features.select(
+        F.col("driver_id").alias("of_driver"), F.col("team").alias("of_team"), *race, "driver_id",
+        *schemas.FORM_FEATURES, "finish_pos", "grid_pos", "points",
+    ).groupingSets([["of_driver"], ["of_team"], []], "of_driver", "of_team").agg(
+        F.grouping("of_driver").alias("no_driver"), F.grouping("of_team").alias("no_team"),
+        F.max_by(F.struct(*schemas.DRIVER_FORM), F.struct(*race)).alias("driver"),
+        F.max_by("team_form_3", F.struct(*race, "driver_id")).alias("team_form_3"),
+        F.avg(F.col("finish_pos").cast("double")).alias("mean_finish"),
+        F.avg(F.col("grid_pos").cast("double")).alias("mean_grid"),
+        F.avg("points").alias("mean_points")).checkpoint()
+    means = grouped.where("no_driver = 1 and no_team = 1")
+    return ServingState(
+        drivers=grouped.where("no_driver = 0").select(F.col("of_driver").alias("driver_id"), "driver.*"),
+        teams=grouped.where("no_team = 0 and of_team is not null").select(F.col("of_team").alias("team"), "team_form_3"),
+        # An aggregate has a row even where the history has none.
+        means=means.agg(*(F.max(c).alias(c) for c in ("mean_finish", "mean_grid", "mean_points"))))
+
+
 def fresh_driver_state(results: DataFrame) -> DataFrame:
     """Driver state over frames that end at the latest result, so that result counts too."""
     def frames(w):

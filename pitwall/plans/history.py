@@ -17,6 +17,7 @@ from pitwall.operators import features as feats
 from pitwall.operators import quality, serving, splits, state, windows
 from pitwall.operators import results as res
 from pitwall.sources import sinks
+from pitwall.sources import tables as sources
 from pitwall.sources.tables import Tables
 
 RACE = schemas.RACE_KEY
@@ -49,12 +50,12 @@ def scan_schedule(spark: SparkSession, root: str, year_start: int | None = None,
     return Tables(spark, root).schedule(year_start, year_end)
 
 
-def union_results(spark: SparkSession, root: str) -> DataFrame:
-    """The landed results as the union of per-season slices, aligned by column name."""
-    t = Tables(spark, root)
-    years = [r[0] for r in t.results().select("Year").distinct().orderBy("Year").collect()]
-    slices = [t.results(y, y) for y in years] or [t.results()]
-    return res.union_results(*slices)
+def union_results(spark: SparkSession, root: str, more: tuple[str, ...] = ()) -> DataFrame:
+    """The landed results of one or more folders as one table, aligned by column name.
+
+    All folders are read by one scan; a column that some files lack is NULL in their rows.
+    """
+    return sources.scan_slices(spark, [root, *more])
 
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -127,12 +128,9 @@ def build_features(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def write_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the feature table twice to one location; the second write replaces the first."""
-    path = out or new_run_path(spark, "features")
-    table = features_plan(spark, root)
-    sinks.write_features(spark, table, path)
-    back = sinks.write_features(spark, table, path)
-    return back.select(*schemas.STORED_FEATURES_COLUMNS)
+    """Write the feature table to one location, in place of any earlier copy there."""
+    table = sinks.write_features(spark, features_plan(spark, root), out or new_run_path(spark, "features"))
+    return table.select(*schemas.STORED_FEATURES_COLUMNS)
 
 
 def read_features(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -254,27 +252,26 @@ def join_team_state(spark: SparkSession, root: str) -> DataFrame:
     return joined.select(*ROW_KEY, "team", "team_form_3")
 
 
-def impute_cold_start(spark: SparkSession, root: str) -> DataFrame:
+def _requested_entrants(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    f = features_plan(spark, root)
-    targets = serving.target_races(t.requests(), t.raw_schedule())
-    rows = serving.serving_rows(serving.scan_entries(t.results(), targets), targets)
-    rows = serving.join_team_state(serving.join_driver_state(rows, state.latest_driver_state(f)),
-                                   state.latest_team_state(f))
-    out = serving.impute_cold_start(rows, state.history_means(f), count_col="n_imputed")
+    return serving.entrants(t.results(), t.raw_schedule(), t.requests())
+
+
+def impute_cold_start(spark: SparkSession, root: str) -> DataFrame:
+    known = state.serving_state(features_plan(spark, root))
+    out = serving.join_latest_form(_requested_entrants(spark, root), known, count_col="n_imputed")
     return out.select(*ROW_KEY, *schemas.FORM_FEATURES, "n_imputed")
 
 
 def serving_features(spark: SparkSession, root: str,
                      features: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, root)
     f = features if features is not None else features_plan(spark, root)
-    return serving.serving_features(t.results(), t.raw_schedule(), t.requests(), f)
+    return serving.with_latest_form(_requested_entrants(spark, root), f)
 
 
 def cold_start_report(spark: SparkSession, root: str) -> DataFrame:
-    f = features_plan(spark, root)
-    return serving.cold_start_report(serving_features(spark, root, f), f)
+    return serving.cold_start_report(_requested_entrants(spark, root),
+                                     state.serving_state(features_plan(spark, root)))
 
 
 def as_of_features(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.config import new_run_path, shared_path, stable_key
-from pitwall.operators import metrics, model, ranking, scenarios, serving, splits
+from pitwall.operators import metrics, model, ranking, scenarios, serving, splits, win_rates
 from pitwall.operators import features as feats
 from pitwall.operators import results as res
 from pitwall.operators.quality import request_status
@@ -81,9 +81,11 @@ def ensure_bundle(spark: SparkSession, root: str, bundle_root: str | None = None
                   test_year_start: int | None = None) -> bundles.ModelBundle:
     """Load the committed bundle, training one first when none exists."""
     bundle_root = bundle_root or default_bundle_root(spark, root, test_year_start)
-    if not bundles.bundle_complete(spark, bundle_root):
+    try:
+        return bundles.load_bundle(spark, bundle_root)
+    except bundles.BundleError:
         train_and_evaluate(spark, root, test_year_start, bundle_root)
-    return bundles.load_bundle(spark, bundle_root)
+        return bundles.load_bundle(spark, bundle_root)
 
 
 def train_job(spark: SparkSession, root: str, train_start: int | None = None,
@@ -152,6 +154,32 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
                             F.size(vector_to_array("features")).alias("width"))
 
 
+def earlier_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature row's driver, team and event with the win rate of their earlier training rows."""
+    return win_rates.earlier_win_rates(splits.split_by_date(history.features_plan(spark, root)), ROW_KEY)
+
+
+# Reference SQL (DuckDB dialect) of the job above.
+EARLIER_WIN_RATES_SQL = f"""
+WITH split_rows AS ({history.SPLIT_BY_DATE_SQL}),
+all_rows AS (
+    SELECT f.*, s.split FROM ({feats.BUILD_FEATURES_SQL}) f
+    JOIN split_rows s USING (series_id, Year, Round, driver_id)
+),
+pairs AS (
+    SELECT series_id, Year, Round, driver_id, Date, split, winner, 'driver_id' AS feature, driver_id AS value
+    FROM all_rows
+    UNION ALL SELECT series_id, Year, Round, driver_id, Date, split, winner, 'team', team FROM all_rows
+    UNION ALL SELECT series_id, Year, Round, driver_id, Date, split, winner, 'EventName', EventName FROM all_rows
+)
+SELECT series_id, Year, Round, driver_id, feature, value,
+       count(CASE WHEN split = 'train' THEN 1 END) OVER earlier AS n_earlier,
+       avg(CASE WHEN split = 'train' THEN winner END) OVER earlier AS win_rate
+FROM pairs
+WINDOW earlier AS (PARTITION BY feature, value ORDER BY Date
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+
+
 def fit_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Fit the trees on the default train split; one row per tree with its weight and size."""
     loaded = ensure_bundle(spark, root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import schemas
 from pitwall.functions.columns import nan_to_null
@@ -44,6 +45,19 @@ def scan_results(
     return normalise_results(df)
 
 
+def scan_slices(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """The landed result rows of several folders in one scan, aligned by column name.
+
+    The result has the declared columns, then those that only some files have. A column that a
+    file lacks is NULL in its rows.
+    """
+    paths = [table_path(root, "race_results") for root in roots]
+    found = spark.read.option("mergeSchema", True).parquet(*paths).schema  # reads file footers only
+    declared = schemas.RACE_RESULTS
+    extra = [f for f in found.fields if f.name not in declared.names]
+    return normalise_results(spark.read.schema(T.StructType([*declared.fields, *extra])).parquet(*paths))
+
+
 def scan_schedule(
     spark: SparkSession, root: str, year_start: int | None = None, year_end: int | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from oracle import assert_same, run_sql
 from pitwall.plans import history as h
+from pitwall.plans.modeling import EARLIER_WIN_RATES_SQL, earlier_win_rates
 
 CASES = {
     "build_results": (h.clean_results, h.res.BUILD_RESULTS_SQL),
@@ -48,6 +49,7 @@ CASES = {
     "result_amendments": (h.result_amendments, h.RESULT_AMENDMENTS_SQL),
     "write_features": (h.write_features, h.STORED_FEATURES_SQL),
     "read_features": (h.read_features, h.STORED_FEATURES_SQL),
+    "earlier_win_rates": (earlier_win_rates, EARLIER_WIN_RATES_SQL),
 }
 
 
