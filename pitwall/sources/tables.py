@@ -58,6 +58,18 @@ def scan_slices(spark: SparkSession, roots: list[str]) -> DataFrame:
     return normalise_results(spark.read.schema(T.StructType([*declared.fields, *extra])).parquet(*paths))
 
 
+def store_by_driver(results: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Keep landed results as a catalog table in ``buckets`` of drivers, for jobs that read them often.
+
+    All versions of a race entrant lie in one bucket, sorted, so choosing the newest ones and any window or
+    sum per driver need no shuffle. Choose as many buckets as give files of a few hundred MB. A driver is one
+    of very many, so buckets stay even. The table must not exist yet.
+    """
+    rows = results.repartition(buckets, "DriverId")     # one file per bucket
+    rows.write.bucketBy(buckets, "DriverId").sortBy("DriverId", *schemas.RACE_KEY).option("path", path).saveAsTable(table)
+    return results.sparkSession.table(table)
+
+
 def scan_schedule(
     spark: SparkSession, root: str, year_start: int | None = None, year_end: int | None = None
 ) -> DataFrame:

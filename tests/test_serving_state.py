@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import model, state, win_rates
+from pitwall.operators.results import latest_versions
 from pitwall.plans import history
+from pitwall.sources.tables import Tables, store_by_driver
 
 
 def rows_of(df):
@@ -63,6 +65,16 @@ def test_every_driver_with_training_rows_affects_the_score(spark, small_dir):
     assert seen == rates.select("rate").distinct().count() > 10
 
 
+def test_newest_versions_from_driver_buckets_need_no_shuffle(spark, small_dir, tmp_path):
+    landed = Tables(spark, small_dir).results()
+    bucketed = store_by_driver(landed, "landed_by_driver", str(tmp_path / "landed"), 8)
+    newest = latest_versions(bucketed)
+    assert "Exchange" not in newest._jdf.queryExecution().executedPlan().toString()
+    key = [*schemas.RACE_KEY, "DriverId", "ingested_at", "Position"]
+    assert rows_of(newest.select(*key)) == rows_of(latest_versions(landed).select(*key))
+    spark.sql("drop table landed_by_driver")
+
+
 def test_slices_with_unlike_columns_are_read_in_one_scan(spark, tmp_path):
     full = spark.createDataFrame([(1, 2024, 1, "a", 3.0, "x")], "series_id long, Year int, Round int, DriverId string, Points double, Extra string")
     full.drop("Extra").write.parquet(str(tmp_path / "a" / "race_results.parquet"))
