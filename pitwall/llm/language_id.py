@@ -225,7 +225,7 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     model = fit(docs)
     if model is None:
         return docs.where(has_letter(F.col("text")))
-    told = predict(docs.select(F.struct("*").alias("row"), "text"), model)  # columns of docs may have any name
+    told = predict(docs.select(F.struct("*").alias("row")), model, "row.text")  # columns of docs may have any name
     return told.where((F.col("_language.lang") != "und") & (F.col("_language.score") >= min_score)
                       ).select("row.*")
 
