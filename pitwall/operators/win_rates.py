@@ -12,7 +12,7 @@ date of a value, so a name shared by a large part of all rows costs no more than
 from __future__ import annotations
 
 from pyspark.ml import Transformer
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLWriter
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +75,7 @@ def attach_earlier_rates(rows: DataFrame, counts: DataFrame) -> DataFrame:
     return _attach(rows, counts.withColumn("rate", _rate("wins_earlier", "n_earlier")), ["Date"])
 
 
-class CategoryRates(Transformer):
+class CategoryRates(Transformer, MLWritable):
     """The model stage that gives rows to be scored the rates over all training rows.
 
     The rates are a table of one row per value, saved beside the stage; they never pass through the driver.
