@@ -156,7 +156,9 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def earlier_win_rates(spark: SparkSession, root: str) -> DataFrame:
     """Each feature row's driver, team and event with the win rate of their earlier training rows."""
-    return win_rates.earlier_win_rates(splits.split_by_date(history.features_plan(spark, root)), ROW_KEY)
+    # Cutoff, counts and rows all read the features, so they are computed once.
+    table = sinks.write_features(spark, history.features_plan(spark, root), new_run_path(spark, "rate_features"))
+    return win_rates.earlier_win_rates(splits.split_by_date(table), ROW_KEY)
 
 
 # Reference SQL (DuckDB dialect) of the job above.
