@@ -38,6 +38,7 @@ SEED_BYTES = 64             # the short strings inside a window, a power of two
 STRETCH_WINDOWS = 4096      # longer stretches are cut
 WINDOWS_AT_ONCE = 1 << 18
 INDEX_BYTES = 1 << 20       # text that one task indexes at a time
+CUT_BYTES = 1 << 22         # bytes of stretches that one batch holds
 HOT_KEY_BYTES = 1 << 22     # text of one key beyond which windows are counted by hash
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ROOT = 0xD6E8FEB86659FD93
@@ -188,6 +189,27 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def cut_texts(holders: DataFrame) -> DataFrame:
+    """(doc_id, key, bytes, first, once, raw): the bytes of every stretch in ``cuts``, read off its document's text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, cuts = batch.columns
+            bounds, names = cuts.offsets.to_numpy(), ["key", "bytes", "first", "once"]
+            for at, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
+                own = pa.RecordBatch.from_struct_array(cuts.values.slice(start, stop - start))
+                text, firsts, sizes = memoryview(texts[at].as_buffer()), own["first"].to_numpy(), own["size"].to_numpy()
+                parts = np.cumsum(sizes, dtype=np.int64) // CUT_BYTES    # a long text goes out in several batches
+                edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(sizes)]
+                for a, b in zip(edges[:-1], edges[1:]):
+                    raw = pa.array([text[f:f + n] for f, n in zip(firsts[a:b], sizes[a:b])], pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(ids[at], b - a), *(own[c].slice(a, b - a) for c in names), raw],
+                        ["doc_id", *names, "raw"])
+
+    return holders.select("doc_id", F.col("text").cast("binary"), "cuts").mapInArrow(
+        cut, "doc_id long, key long, bytes long, first long, once boolean, raw binary")
+
+
 def _index_ranges(length: int):
     def ranges(group: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -239,18 +261,13 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, hot_key_bytes: int =
         "at.doc_id", "at.unnamed", F.struct("key", "bytes", F.col("at.first").alias("first"), size.cast("int").alias("size"),
                               ((F.col("copies") == 1) & F.col("at.doc_id").isNotNull()).alias("once")).alias("cut"))
     wanted = stored(wanted.groupBy("doc_id", "unnamed").agg(F.collect_list("cut").alias("cuts")), "suffix-wanted")
-    raw = F.encode("text", "UTF-8")
     named = wanted.where("doc_id is not null").drop("unnamed")
     others = wanted.where("unnamed is not null").drop("doc_id")
     nameless = _with_any(docs.where("doc_id is null").select(F.xxhash64("text").alias("unnamed"), "text"), others,
                          key="unnamed").dropDuplicates(["unnamed"]).join(others, "unnamed")
     holders = _with_any(docs, named).join(named, "doc_id").select("doc_id", "text", "cuts").unionByName(
         nameless.select(F.lit(0).cast("long").alias("doc_id"), "text", "cuts"))  # never cut, so any id will do
-    taken = holders.select("doc_id", F.explode(F.transform(
-        "cuts", lambda c: F.struct(c["key"].alias("key"), c["bytes"].alias("bytes"), c["first"].alias("first"),
-                                   c["once"].alias("once"), F.substring(
-            raw, (c["first"] + 1).cast("int"), c["size"]).alias("raw")))).alias("c")).select("doc_id", "c.*")
-    texts = stored(taken, "suffix-texts")
+    texts = stored(cut_texts(holders), "suffix-texts")
 
     few = texts.where(F.col("bytes") <= hot_key_bytes)
     total = few.agg(F.sum(F.octet_length("raw"))).first()[0] or 0

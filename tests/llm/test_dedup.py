@@ -145,5 +145,18 @@ def test_documents_without_an_id_are_matched_against(spark, hot_key_bytes):
     assert [r["n_removed"] for r in found if r["doc_id"] is None] == [0] * sum(doc_id is None for doc_id, _ in docs)
 
 
+def test_stretches_of_long_texts_are_cut_by_byte(spark):
+    texts = {1: "aé漢😀" * 300_000, 2: "short text", None: "no id"}
+    cuts = {1: [(7, 5, i, 1500, i % 2 == 0) for i in range(6000)], 2: [(8, 5, 2, 4, True)],
+            None: [(9, 5, 0, 5, False)]}
+    rows = spark.createDataFrame(
+        [(d, t, cuts[d]) for d, t in texts.items()],
+        "doc_id long, text string, cuts array<struct<key: long, bytes: long, first: long, size: int, once: boolean>>")
+    got = Counter((*r[:5], bytes(r["raw"])) for r in suffix.cut_texts(rows).collect())
+    encoded = {d: t.encode() for d, t in texts.items()}
+    assert got == Counter((d, key, n, first, once, encoded[d][first:first + size])
+                          for d, own in cuts.items() for key, n, first, size, once in own)
+
+
 def test_suffix_dedup_of_an_empty_table(spark):
     assert suffix.cut_repeats(table(spark, ["x"]).limit(0)).count() == 0
