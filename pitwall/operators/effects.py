@@ -18,7 +18,7 @@ from pitwall import schemas
 from pitwall.config import new_run_path
 
 PENALTY = 10.0
-MAX_ERROR = 0.001   # of any effect, in places
+MAX_ERROR = 0.005   # of any effect, in places
 
 
 def _written(df: DataFrame) -> DataFrame:

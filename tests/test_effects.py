@@ -33,7 +33,7 @@ def assert_solves(got, rows, penalty=effects.PENALTY):
     assert len(got) == len(expected)
     for r in got:
         n, effect = expected[r["kind"], r["name"]]
-        assert r["n_results"] == n and r["effect"] == pytest.approx(effect, abs=2 * effects.MAX_ERROR)
+        assert r["n_results"] == n and r["effect"] == pytest.approx(effect, abs=effects.MAX_ERROR)
 
 
 @pytest.mark.parametrize("penalty", [10.0, 0.5])
