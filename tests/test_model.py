@@ -64,6 +64,17 @@ def test_trees_are_fitted_on_a_bounded_sample_of_the_whole_split(spark):
     assert model.fit_sample(rows, 20_000, seed=1).count() == 20_000
 
 
+def test_trees_see_every_row_and_as_many_inputs_for_any_number_of_drivers(spark):
+    # Made-up rows: 25,000 drivers with one row each.
+    rows = spark.range(25_000).select(
+        F.concat(F.lit("d"), "id").alias("driver_id"), F.lit("T").alias("team"), F.lit("E").alias("EventName"),
+        F.lit("2020-01-01").cast("date").alias("Date"), (F.col("id") % 20 == 0).cast("int").alias("winner"),
+        *((F.col("id") % 20 + 1).cast("double").alias(c) for c in schemas.NUMERIC_INPUTS))
+    trees = model.fit_gbt(rows, model.TreeParams(max_iter=1)).stages[-1]
+    assert trees.numFeatures == len(schemas.MODEL_INPUTS)
+    assert trees.trees[0]._call_java("rootNode").impurityStats().count() == 25_000
+
+
 @pytest.mark.parametrize("part", ["model", "features", "columns"])
 def test_a_bundle_without_one_part_is_incomplete(spark, small_features, part):
     root = os.path.join(tempfile.mkdtemp(prefix="pitwall-bundle-"), "bundle")
