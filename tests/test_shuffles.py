@@ -25,3 +25,9 @@ def exchanges(df) -> list[str]:
 
 def test_results_are_shuffled_once_and_the_schedule_once(spark, small_dir, no_broadcast):
     assert len(exchanges(history.clean_results(spark, small_dir))) == 2
+
+
+def test_form_is_joined_without_shuffling_results_by_driver(spark, small_dir, no_broadcast):
+    found = exchanges(history.features_plan(spark, small_dir))
+    assert found and "series_id, Year, Round, driver_id" not in found
+    assert "series_id, Year, Round, DriverId" not in found
