@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from pitwall.plans import history
+from pitwall.plans import history, modeling
 
 
 @pytest.fixture
@@ -31,3 +31,10 @@ def test_form_is_joined_without_shuffling_results_by_driver(spark, small_dir, no
     found = exchanges(history.features_plan(spark, small_dir))
     assert found and "series_id, Year, Round, driver_id" not in found
     assert "series_id, Year, Round, DriverId" not in found
+
+
+def test_input_vectors_carry_their_width_and_no_name_per_slot(spark, small_dir):
+    rows = modeling.assemble_features(spark, small_dir)
+    assert rows.schema["features"].metadata == {"ml_attr": {"num_attrs": rows.first()["width"]}}
+    assert rows.rdd.map(lambda r: (r["features"].size == r["width"], r["features"].toArray()[6:].sum() <= 3)
+                        ).distinct().collect() == [(True, True)]
