@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from pitwall.operators import model
 from pitwall.plans import history, modeling
 
 
@@ -38,3 +39,9 @@ def test_input_vectors_carry_their_width_and_no_name_per_slot(spark, small_dir):
     assert rows.schema["features"].metadata == {"ml_attr": {"num_attrs": rows.first()["width"]}}
     assert rows.rdd.map(lambda r: (r["features"].size == r["width"], r["features"].toArray()[6:].sum() <= 3)
                         ).distinct().collect() == [(True, True)]
+
+
+def test_slots_never_gather_the_rows_of_a_category(spark, no_broadcast):
+    rows = spark.createDataFrame([(1, "a", "T", "E")], "k int, driver_id string, team string, EventName string")
+    plan = model.category_slots(rows, rows, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortMergeJoin \[feature#\d+\],", plan)
