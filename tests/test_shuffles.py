@@ -34,6 +34,14 @@ def test_form_is_joined_without_shuffling_results_by_driver(spark, small_dir, no
     assert "series_id, Year, Round, DriverId" not in found
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_full_rows_are_shuffled_by_race_also_beside_a_broadcast_schedule(spark, small_dir):
+    assert "series_id, Year, Round, DriverId" not in exchanges(history.features_plan(spark, small_dir))
+
+
 def test_input_vectors_carry_their_width_and_no_name_per_slot(spark, small_dir):
     rows = modeling.assemble_features(spark, small_dir)
     assert rows.schema["features"].metadata == {"ml_attr": {"num_attrs": rows.first()["width"]}}
