@@ -152,9 +152,10 @@ def as_of_features(results_current: DataFrame, features: DataFrame, keep_event:
     ``results_current`` holds the current landed rows of every scheduled race with
     ``EventName`` and ``Date``. History for a race dated D is the feature rows dated before D.
     """
+    extra = ["EventName"] if keep_event else []
     rows = results_current.select(
-        *RACE, "Date", "EventName", F.col("DriverId").alias("driver_id"),
-        F.col("TeamName").alias("team"), F.col("GridPosition").alias("grid_pos"))
+        *RACE, "Date", F.col("DriverId").alias("driver_id"), F.col("TeamName").alias("team"),
+        F.col("GridPosition").alias("grid_pos"), sprint_flag("EventName").alias("is_sprint"), *extra)
     drv = _as_of(rows.select(*RACE, "Date", "driver_id"), features, "driver_id",
                  ["Date", "series_id", "Round", "Year"], schemas.DRIVER_FORM)
     tm = _as_of(rows.where(F.col("team").isNotNull()).select(*RACE, "Date", "team", "driver_id"),
@@ -162,7 +163,7 @@ def as_of_features(results_current: DataFrame, features: DataFrame, keep_event:
                 ["Date", "series_id", "Round", "Year", "driver_id"], ["team_form_3"])
     means = _means_before(features, rows.select("Date").distinct())
     out = (rows.join(drv.drop("Date"), [*RACE, "driver_id"], "left")
-           .join(tm.drop("Date"), [*RACE, "driver_id", "team"], "left")
+           .join(tm.drop("Date", "team"), [*RACE, "driver_id"], "left")
            .join(means, "Date", "left"))
     filled = out.withColumns({
         "roll_avg_finish_3": F.coalesce("roll_avg_finish_3", "mean_finish"),
@@ -170,9 +171,7 @@ def as_of_features(results_current: DataFrame, features: DataFrame, keep_event:
         "team_form_3": F.coalesce("team_form_3", "mean_points"),
         "roll_wins_5": F.coalesce("roll_wins_5", F.lit(0.0)),
         "prev_points": F.coalesce("prev_points", F.lit(0.0)),
-        "is_sprint": sprint_flag("EventName"),
     })
-    extra = ["EventName"] if keep_event else []
     return filled.select(*RACE, "driver_id", "team", "grid_pos", *schemas.FORM_FEATURES,
                          "is_sprint", *extra)
 

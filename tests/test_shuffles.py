@@ -42,6 +42,10 @@ def test_full_rows_are_shuffled_by_race_also_beside_a_broadcast_schedule(spark,
     assert "series_id, Year, Round, DriverId" not in exchanges(history.features_plan(spark, small_dir))
 
 
+def test_point_in_time_form_reads_saved_rows_and_never_the_results_again(spark, small_dir):
+    assert "FileScan" not in plan_of(history.as_of_features(spark, small_dir))
+
+
 def test_input_vectors_carry_their_width_and_no_name_per_slot(spark, small_dir):
     rows = modeling.assemble_features(spark, small_dir)
     assert rows.schema["features"].metadata == {"ml_attr": {"num_attrs": rows.first()["width"]}}
