@@ -103,7 +103,9 @@ def with_latest_form(rows: DataFrame, features: DataFrame) -> DataFrame:
 def entrants(results: DataFrame, schedule: DataFrame, requests: DataFrame) -> DataFrame:
     """The entrants of every servable requested race, before their form is known."""
     targets = target_races(requests, schedule)
-    return serving_rows(scan_entries(results, targets), targets)
+    # Results are matched with the requested races alone: Spark can tell that these are few and broadcasts
+    # them, where it would shuffle all full rows for their join with the schedule.
+    return serving_rows(scan_entries(results, requested_races(requests)), targets)
 
 
 def serving_features(results: DataFrame, schedule: DataFrame, requests: DataFrame,

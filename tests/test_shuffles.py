@@ -46,6 +46,11 @@ def test_point_in_time_form_reads_saved_rows_and_never_the_results_again(spark,
     assert "FileScan" not in plan_of(history.as_of_features(spark, small_dir))
 
 
+def test_full_rows_of_unrequested_races_are_not_shuffled(spark, small_dir):
+    plan = plan_of(history.serving_features(spark, small_dir))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan) and not re.search(r"SortMergeJoin .*LeftSemi", plan)
+
+
 def test_input_vectors_carry_their_width_and_no_name_per_slot(spark, small_dir):
     rows = modeling.assemble_features(spark, small_dir)
     assert rows.schema["features"].metadata == {"ml_attr": {"num_attrs": rows.first()["width"]}}
