@@ -46,6 +46,10 @@ def test_point_in_time_form_reads_saved_rows_and_never_the_results_again(spark,
     assert "FileScan" not in plan_of(history.as_of_features(spark, small_dir))
 
 
+def test_win_rates_read_saved_columns_and_no_copy_of_the_feature_table(spark, small_dir):
+    assert "FileScan" not in plan_of(modeling.earlier_win_rates(spark, small_dir))
+
+
 def test_full_rows_of_unrequested_races_are_not_shuffled(spark, small_dir):
     plan = plan_of(history.serving_features(spark, small_dir))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan) and not re.search(r"SortMergeJoin .*LeftSemi", plan)
