@@ -7,7 +7,7 @@ import re
 import pytest
 
 from pitwall.operators import model
-from pitwall.plans import history, modeling
+from pitwall.plans import history, modeling, monitoring
 
 
 @pytest.fixture
@@ -50,6 +50,10 @@ def test_win_rates_read_saved_columns_and_no_copy_of_the_feature_table(spark, sm
     assert "FileScan" not in plan_of(modeling.earlier_win_rates(spark, small_dir))
 
 
+def test_drift_writes_no_copy_of_the_feature_table(spark, small_dir):
+    assert "drift_features" not in plan_of(monitoring.input_drift(spark, small_dir))
+
+
 def test_full_rows_of_unrequested_races_are_not_shuffled(spark, small_dir):
     plan = plan_of(history.serving_features(spark, small_dir))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan) and not re.search(r"SortMergeJoin .*LeftSemi", plan)
