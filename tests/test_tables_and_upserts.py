@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,21 @@ def test_late_and_withdrawn_results_rewrite_one_partition(spark, small_dir):
     assert [r["Year"] for r in rewritten.collect()] == [row["Year"]]
 
 
+def test_more_tasks_do_not_write_more_files_per_partition(spark, small_dir):
+    t = Tables(spark, small_dir)
+    path, conf = _fresh("results"), {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        batch.upsert_results(spark, path, t.results().where("Year >= 2024"), t.raw_schedule(), "initial")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = Counter(file.parent for file in Path(path).rglob("*.parquet"))
+    assert len(files) == 4 and max(files.values()) <= 4     # versions and results of two seasons
+
+
 def test_classified_row_without_grid_fails(spark, odd_dir):
     with pytest.raises(Exception, match="without a grid slot"):
         history.clean_results(spark, odd_dir).collect()
